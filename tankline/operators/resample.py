@@ -34,10 +34,11 @@ from tankline.spec import DEFAULT_SPEC, SeriesSpec
 
 DEFAULT_WIDTH = timedelta(minutes=15)
 
-# Grid anchors: the epoch (the clock grid for widths dividing a day) or midnight of
-# each series' first reading day.
+# Grid anchors: the epoch (the clock grid for widths dividing a day), midnight of
+# each series' first reading day, or calendar months (the width is then ignored).
 ANCHOR_EPOCH = "epoch"
 ANCHOR_FIRST_DAY = "first_day"
+ANCHOR_MONTH = "month"
 
 
 def _labels_struct(spec: SeriesSpec) -> Column:
@@ -58,6 +59,11 @@ def with_bucket(
     """
     w_us = width_micros(width)
     df = lines.withColumn("_us", epoch_micros(spec.time))
+    if anchor == ANCHOR_MONTH:
+        t = F.col(spec.time)
+        month_start = F.make_timestamp_ntz(F.year(t), F.month(t), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+        df = df.withColumn(bucket_col, month_start)
+        return df.withColumn("_start_us", epoch_micros(bucket_col))
     if anchor == ANCHOR_EPOCH:
         origin: Column | int = 0
     elif anchor == ANCHOR_FIRST_DAY:
@@ -164,7 +170,10 @@ def resample(
     if not deduplicated:
         bucketed = keep_latest(cluster_by_bucket(bucketed, spec), spec, cluster=["bucket_start"])
     stats = bucket_stats(bucketed, width, spec)
-    labelled = label_buckets(stats, width, spec, regular_rule)
+    labelled = label_buckets(stats, width, spec, regular_rule and anchor != ANCHOR_MONTH)
+    if anchor == ANCHOR_MONTH:
+        # Calendar buckets have no single width, so no series is "regular" on them.
+        labelled = labelled.withColumn("is_regular", F.lit(False))
     cols = [spec.key, "bucket_start", *spec.sensors, "readings", *spec.labels, "is_regular"]
     out = labelled.select(*cols)
     return out if keep_all else complete_buckets(out, spec)

@@ -68,27 +68,49 @@ def duck_rows(base_dir: str, sql: str) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
-def _norm(v):
+def _coarse(v):
+    """A sort key that tolerates last-digit differences in doubles."""
     if isinstance(v, float):
         if math.isnan(v):
-            return "nan"
+            return (2, "nan")
         if math.isinf(v):
-            return v
-        return round(v, 9)
+            return (1, v)
+        return (1, float(f"{v:.6g}"))
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return (3, tuple(_coarse(x) for x in v))
+    if v is None:
+        return (0, "")
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
+        v = v.replace(tzinfo=None)
+    return (4, repr(v))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    if hasattr(a, "tzinfo") and getattr(a, "tzinfo", None) is not None:
+        a = a.replace(tzinfo=None)
+    if hasattr(b, "tzinfo") and getattr(b, "tzinfo", None) is not None:
+        b = b.replace(tzinfo=None)
+    if isinstance(a, bool) or isinstance(b, bool):
+        return a == b
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        return float(a) == float(b)
+    return a == b
 
 
 def normalize_rows(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(r) for r in rows), key=lambda r: tuple(_coarse(v) for v in r))
 
 
 def assert_same_rows(spark_df, expected: list[tuple]):
+    """Same multiset of rows; doubles compared with a relative tolerance of 1e-9."""
     got = normalize_rows([tuple(r) for r in spark_df.collect()])
     exp = normalize_rows(expected)
     assert len(got) == len(exp), f"row counts differ: spark {len(got)} vs reference {len(exp)}"
-    mismatches = [(g, e) for g, e in zip(got, exp) if g != e]
+    mismatches = [(g, e) for g, e in zip(got, exp) if not _same(tuple(g), tuple(e))]
     assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"
