@@ -170,9 +170,12 @@ FEATURE_SELECT = ",\n           ".join(_feature_sql(s) for s in _SPEC.sensors)
 FEATURE_NOT_NULL = " AND ".join(f"{c} IS NOT NULL" for c in (*_SPEC.feature_columns, *_SPEC.labels))
 
 
-def series_ctes(width_minutes: int = 15, regular_rule: bool = True, source: str = "clean") -> str:
-    """`CLEAN_CTES` followed by the resampled `series` CTE and its feature tables."""
-    return f"""{CLEAN_CTES},{_series_ctes(width_minutes, regular_rule, source)},
+def series_ctes(
+    width_minutes: int = 15, regular_rule: bool = True, source: str = "clean", source_ctes: str = CLEAN_CTES
+) -> str:
+    """`source_ctes` (by default the clean readings) followed by the resampled `series`
+    CTE, its feature tables and the time split."""
+    return f"""{source_ctes},{_series_ctes(width_minutes, regular_rule, source)},
 featured AS (
     SELECT timestamp, tank_id, ph, temp_c, turb_ntu, ec, water_status_label, algae_label,
            {FEATURE_SELECT}
