@@ -1,0 +1 @@
+"""Structured Streaming jobs over reading lines as they land."""
