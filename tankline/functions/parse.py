@@ -19,6 +19,9 @@ DECIMAL_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An infinite value: inf or infinity in any case, with an optional sign.
 INFINITY_FORM = r"^[+-]?([iI][nN][fF]([iI][nN][iI][tT][yY])?)$"
 
+# Either form, tested with one match.
+NUMBER_FORM = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)$"
+
 
 def parse_timestamp(col: Column | str) -> Column:
     """Wall-clock `timestamp_ntz` of an ISO date-time text, null unless it is valid.
@@ -36,4 +39,4 @@ def parse_timestamp(col: Column | str) -> Column:
 def parse_sensor(col: Column | str) -> Column:
     """The double nearest the decimal number written, +-inf for infinity, else null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(DECIMAL_FORM) | c.rlike(INFINITY_FORM), c.try_cast("double"))
+    return F.when(c.rlike(NUMBER_FORM), c.try_cast("double"))

@@ -19,6 +19,13 @@ WHITE_SPACE_CLASS = (
 )
 EDGE_WHITE_SPACE = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 
+# The same characters as a plain string, for character-set trimming.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def null_missing(col: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """The cell, or null when it is null or exactly one of the missing-value tokens."""
@@ -29,7 +36,7 @@ def null_missing(col: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> C
 def strip_white_space(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space, keeping inner characters."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, EDGE_WHITE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def normalize_label(col: Column | str) -> Column:

@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 
 
 def pair_counts(scored: DataFrame) -> DataFrame:
-    """`target, label, prediction, n`: one row per observed (true, predicted) pair."""
-    return scored.groupBy("target", "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    """`target, label, prediction, n`: one row per observed (true, predicted) pair.
+
+    Checkpointed: every metric table is derived from it, so the scored rows (and the
+    pipeline behind them) are computed once; the table itself has at most k^2 rows.
+    """
+    counts = scored.groupBy("target", "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    return counts.checkpoint(eager=True)
 
 
 def per_class(pairs: DataFrame) -> DataFrame:
@@ -41,11 +46,11 @@ def per_class(pairs: DataFrame) -> DataFrame:
     )
 
 
-def accuracy_table(scored: DataFrame) -> DataFrame:
-    """`target, test_rows, accuracy` (accuracy null without rows)."""
-    return scored.groupBy("target").agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        (F.count_if(F.col("label") == F.col("prediction")) / F.count(F.lit(1))).alias("accuracy"),
+def accuracy_table(pairs: DataFrame) -> DataFrame:
+    """`target, test_rows, accuracy` from pair counts (accuracy null without rows)."""
+    return pairs.groupBy("target").agg(
+        F.sum("n").alias("test_rows"),
+        (F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)) / F.sum("n")).alias("accuracy"),
     )
 
 

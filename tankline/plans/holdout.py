@@ -22,7 +22,7 @@ from tankline.operators.metrics import (
 )
 from tankline.operators.split import DEFAULT_TEST_RATIO, time_split
 from tankline.plans import sqlparts
-from tankline.plans.pipeline import clean_readings, ml_table, series_from_lines
+from tankline.plans.pipeline import clean_readings, ml_table, ml_table_from_clean, series_from_lines
 from tankline.sources.landed import read_landed, read_table
 from tankline.spec import DEFAULT_SPEC
 
@@ -172,7 +172,7 @@ def _scored(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def accuracy_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy of the previous-label predictor per target."""
-    acc = accuracy_table(_scored(spark, base_dir))
+    acc = accuracy_table(pair_counts(_scored(spark, base_dir)))
     out = targets_frame(spark).join(F.broadcast(acc), "target", "left")
     return out.select("target", F.coalesce(F.col("test_rows"), F.lit(0)).cast("long").alias("test_rows"), "accuracy")
 
@@ -255,8 +255,9 @@ def majority_baseline(split: DataFrame) -> DataFrame:
     scored = long.join(F.broadcast(majority), "target").select(
         "target", "label", F.col("majority_class").alias("prediction")
     )
-    acc = accuracy_table(scored)
-    f1 = macro_f1_table(per_class(pair_counts(scored)))
+    pairs = pair_counts(scored)
+    acc = accuracy_table(pairs)
+    f1 = macro_f1_table(per_class(pairs))
     out = majority.join(acc, "target", "left").join(f1, "target", "left")
     return out.select(
         "target", "majority_class", F.coalesce(F.col("test_rows"), F.lit(0)).cast("long").alias("test_rows"),
@@ -304,13 +305,14 @@ def tank_coverage(readings: DataFrame, uploads: DataFrame, tanks: DataFrame, tes
     key = _SPEC.key
     raw = readings.select(null_missing(key).alias(key)).where(F.col(key).isNotNull())
     raw_counts = raw.groupBy(key).agg(F.count(F.lit(1)).alias("raw_lines"))
-    clean = clean_readings(readings, uploads)
+    # Written once to the checkpoint folder: buckets and ML rows are derived from it.
+    clean = clean_readings(readings, uploads).checkpoint(eager=True)
     clean_counts = clean.groupBy(key).agg(
         F.count(F.lit(1)).alias("clean_readings"), F.min(_SPEC.time).alias("first_reading"),
         F.max(_SPEC.time).alias("last_reading"),
     )
     bucket_counts = series_from_lines(clean).groupBy(key).agg(F.count(F.lit(1)).alias("buckets"))
-    split = time_split(ml_table(readings, uploads), test_ratio)
+    split = time_split(ml_table_from_clean(clean), test_ratio)
     ml_counts = split.groupBy(key).agg(
         F.count(F.lit(1)).alias("ml_rows"), F.count_if(~F.col("is_train")).alias("test_rows")
     )

@@ -11,6 +11,7 @@ metric rows ever reach the driver.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -70,9 +71,9 @@ class Evaluation:
 
 
 def evaluate(scored: DataFrame) -> Evaluation:
-    pairs = pair_counts(scored).persist()
+    pairs = pair_counts(scored)
     classes = per_class(pairs)
-    return Evaluation(report_table(classes), confusion_table(pairs), accuracy_table(scored), macro_f1_table(classes))
+    return Evaluation(report_table(classes), confusion_table(pairs), accuracy_table(pairs), macro_f1_table(classes))
 
 
 def _metadata(
@@ -175,12 +176,18 @@ def train_algae_warning_from_tables(spark: SparkSession, base_dir: str) -> DataF
 def train_all(
     spark: SparkSession, base_dir: str, model_root: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Build the ML table and split once, then train, score and save both classifiers."""
+    """Build the ML table and split once, then train, score and save both classifiers.
+
+    The two forests are fitted concurrently (one driver thread each): a single fit
+    leaves part of the cluster idle between its aggregation rounds.
+    """
     split = written_split(spark, base_dir)
-    rows = [
-        train_target(spark, split, label, _target_path(spark, base_dir, label, model_root), settings)
-        for _, label in TARGETS
-    ]
+    labels = [label for _, label in TARGETS]
+    with ThreadPoolExecutor(max_workers=len(labels)) as pool:
+        rows = list(pool.map(
+            lambda label: train_target(spark, split, label, _target_path(spark, base_dir, label, model_root), settings),
+            labels,
+        ))
     return rows[0].unionByName(rows[1])
 
 

@@ -32,10 +32,21 @@ class LandedTables:
     uploads: DataFrame
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows when the scan yields fewer partitions than there are cores.
+
+    Parsing and validation run in the scan stage; a single large file with few row
+    groups would otherwise leave most cores idle.  Inputs of many files already have
+    more splits than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_landed(spark: SparkSession, base_dir: str) -> LandedTables:
     """`tank_readings` and `csv_uploads` from a folder of Parquet tables."""
     return LandedTables(
-        readings=read_table(spark, base_dir, "tank_readings"),
+        readings=spread(read_table(spark, base_dir, "tank_readings")),
         uploads=read_table(spark, base_dir, "csv_uploads"),
     )
 
