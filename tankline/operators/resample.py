@@ -144,10 +144,21 @@ def complete_buckets(labelled: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> Da
     return labelled.where(cond)
 
 
-def cluster_by_bucket(bucketed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, bucket_col: str = "bucket_start") -> DataFrame:
-    """Hash-partition lines by (key, bucket) so de-duplication and bucket aggregation
-    share one exchange."""
-    return bucketed.repartition(spec.key, bucket_col)
+# Raw lines are clustered by (key, bucket, slice of this many microseconds): a hot
+# series is spread over every minute it logs, and a reading's (key, time) never
+# crosses slices, so keep-latest de-duplication stays exact within a slice.
+HOT_SLICE_US = 60_000_000
+
+
+def cluster_by_slice(bucketed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, bucket_col: str = "bucket_start") -> DataFrame:
+    """Hash-partition lines by (key, bucket, minute slice) for de-duplication.
+
+    The bucket aggregation that follows is then computed partially per partition
+    (pre-aggregated, at most one partial per slice) before the partials, not the
+    raw lines, are exchanged by (key, bucket).
+    """
+    sliced = bucketed.withColumn("_slice", F.col("_us") - F.pmod(F.col("_us"), F.lit(HOT_SLICE_US)))
+    return sliced.repartition(spec.key, bucket_col, "_slice")
 
 
 def resample(
@@ -168,7 +179,7 @@ def resample(
     """
     bucketed = with_bucket(lines, width, spec, anchor)
     if not deduplicated:
-        bucketed = keep_latest(cluster_by_bucket(bucketed, spec), spec, cluster=["bucket_start"])
+        bucketed = keep_latest(cluster_by_slice(bucketed, spec), spec, cluster=["bucket_start", "_slice"])
     stats = bucket_stats(bucketed, width, spec)
     labelled = label_buckets(stats, width, spec, regular_rule and anchor != ANCHOR_MONTH)
     if anchor == ANCHOR_MONTH:
@@ -186,32 +197,30 @@ def as_series(buckets: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     )
 
 
-def gap_stats(lines: DataFrame, width: timedelta | int = DEFAULT_WIDTH, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+def gap_stats(lines: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, slice_us: int = HOT_SLICE_US) -> DataFrame:
     """Per key: reading count and the smallest and largest gap (seconds) between
     consecutive readings of de-duplicated lines.
 
-    Gaps inside a bucket come from a window partitioned by (key, bucket); gaps across
-    buckets from the bucket table ordered per key.  No window ever holds all of one
-    key's raw readings.
+    Gaps inside a time slice come from a window partitioned by (key, slice); gaps
+    across slices from the slice table (one row per occupied slice) ordered per key.
+    No window ever holds all of one key's raw readings.
     """
-    bucketed = with_bucket(lines, width, spec)
-    inner_w = Window.partitionBy(spec.key, "bucket_start").orderBy("_us")
-    inner = bucketed.select(
-        spec.key, "bucket_start", "_us", (F.col("_us") - F.lag("_us").over(inner_w)).alias("_gap")
-    )
-    per_bucket = inner.groupBy(spec.key, "bucket_start").agg(
+    us = epoch_micros(spec.time)
+    sliced = lines.select(spec.key, us.alias("_us")).withColumn("_slice", F.col("_us") - F.pmod(F.col("_us"), F.lit(slice_us)))
+    inner_w = Window.partitionBy(spec.key, "_slice").orderBy("_us")
+    inner = sliced.withColumn("_gap", F.col("_us") - F.lag("_us").over(inner_w))
+    per_slice = inner.groupBy(spec.key, "_slice").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_gap").alias("_gmin"),
         F.max("_gap").alias("_gmax"),
         F.min("_us").alias("_first"),
         F.max("_us").alias("_last"),
     )
-    outer_w = Window.partitionBy(spec.key).orderBy("bucket_start")
-    across = F.col("_first") - F.lag("_last").over(outer_w)
-    per_bucket = per_bucket.withColumn("_across", across)
+    outer_w = Window.partitionBy(spec.key).orderBy("_slice")
+    per_slice = per_slice.withColumn("_across", F.col("_first") - F.lag("_last").over(outer_w))
     lo = F.least(F.min("_gmin"), F.min("_across"))
     hi = F.greatest(F.max("_gmax"), F.max("_across"))
-    return per_bucket.groupBy(spec.key).agg(
+    return per_slice.groupBy(spec.key).agg(
         F.sum("_n").alias("readings"),
         (lo / F.lit(1e6)).alias("min_gap_s"),
         (hi / F.lit(1e6)).alias("max_gap_s"),

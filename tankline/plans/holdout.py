@@ -20,6 +20,7 @@ from tankline.operators.metrics import (
     rank_first,
     report_table,
 )
+from tankline.operators.ranking import dense_rank_values
 from tankline.operators.split import DEFAULT_TEST_RATIO, time_split
 from tankline.plans import sqlparts
 from tankline.plans.pipeline import clean_readings, ml_table, ml_table_from_clean, series_from_lines
@@ -87,10 +88,10 @@ SELECT count_if(is_train) AS train_rows, count_if(NOT is_train) AS test_rows FRO
 def distinct_tanks_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct tanks of the ML table in code-point order, and whether they have test rows."""
     split = split_from_tables(spark, base_dir)
-    tanks = split.groupBy(_SPEC.key).agg(F.count_if(~F.col("is_train")).alias("_test"))
-    # One row per tank: ordered with a window over the tank list, not over readings.
-    w = Window.orderBy(_SPEC.key)
-    return tanks.select(_SPEC.key, F.row_number().over(w).cast("long").alias("position"), (F.col("_test") > 0).alias("has_test"))
+    tanks = split.groupBy(_SPEC.key).agg(F.count_if(~F.col("is_train")).alias("_test")).checkpoint(eager=True)
+    # Ranked with range partitions and per-partition offsets, never in a single task.
+    positions = dense_rank_values(tanks, _SPEC.key, "position")
+    return tanks.join(positions, _SPEC.key).select(_SPEC.key, "position", (F.col("_test") > 0).alias("has_test"))
 
 
 DISTINCT_TANKS_SQL = f"""WITH {sqlparts.series_ctes()}
@@ -366,7 +367,10 @@ def approx_distinct_tanks(readings: DataFrame, uploads: DataFrame) -> DataFrame:
         F.approx_count_distinct(_SPEC.key, rsd).alias("e"), F.count(F.lit(1)).alias("n")
     )
     ml = ml_table(readings, uploads).agg(F.approx_count_distinct(_SPEC.key, rsd).alias("e"), F.count(F.lit(1)).alias("n"))
-    return clean.crossJoin(ml.withColumnsRenamed({"e": "e_ml", "n": "n_ml"})).select(
+    # Two one-row aggregates side by side.
+    one = F.lit(1).alias("_one")
+    both = clean.select(one, "*").join(ml.select(one, F.col("e").alias("e_ml"), F.col("n").alias("n_ml")), "_one")
+    return both.select(
         F.least("e", "n").cast("long").alias("approx_reporting"), F.least("e_ml", "n_ml").cast("long").alias("approx_ml")
     )
 

@@ -346,13 +346,15 @@ def verify_saved_metrics_from_tables(spark: SparkSession, base_dir: str) -> Data
     for label, path in paths.items():
         _, meta = load_forest(spark, path)
         ev = evaluate_saved(spark, split, path, label)
-        fresh = ev.accuracy.join(ev.macro_f1, "target", "left").select("accuracy", "macro_f1", "test_rows")
+        fresh = ev.accuracy.join(ev.macro_f1, "target", "left").select(
+            F.col("target").alias("label_col"), "accuracy", "macro_f1", "test_rows"
+        )
         stored = meta.select(
             "label_col", F.col("metrics.test_rows").alias("stored_test_rows"),
             F.col("metrics.accuracy").alias("stored_accuracy"), F.col("metrics.macro_f1").alias("stored_macro_f1"),
         )
-        # Both sides hold exactly one row.
-        both = stored.join(F.broadcast(fresh), how="left")
+        # One row per side, matched on the label column.
+        both = stored.join(fresh, "label_col", "left")
         close = lambda a, b: F.coalesce(F.abs(F.col(a) - F.col(b)) <= F.lit(1e-12), F.col(a).isNull() & F.col(b).isNull())
         rows.append(both.select(
             "label_col", "stored_test_rows", F.coalesce("test_rows", F.lit(0)).cast("long").alias("test_rows"),

@@ -18,10 +18,16 @@ def test_ml_table_plan(spark, sf001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    # Raw lines are exchanged once, by (tank, bucket); the bucket table once more, by tank.
-    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert len(exchanges) == 3, plan  # the third one is the small manifest de-duplication
-    assert any("hashpartitioning(tank_id" in e and "bucket_start" in e for e in exchanges)
+    # Raw lines are exchanged once, by (tank, bucket, minute slice); then only partial
+    # bucket aggregates by (tank, bucket) and the bucket table by tank.  The fourth
+    # exchange de-duplicates the small manifest.
+    keys = sorted(
+        line.split("hashpartitioning(")[1].split(")")[0].split(", ")[:-1]
+        for line in plan.splitlines() if "Exchange hashpartitioning" in line
+    )
+    names = [[k.split("#")[0] for k in ks] for ks in keys]
+    assert sorted(names) == sorted([["tank_id"], ["tank_id", "bucket_start"], ["tank_id", "bucket_start", "_slice"], ["upload_id"]]), plan
+    assert "PartialAggregate" in plan or "partial_avg" in plan
     # The note column (kilobytes of diagnostics) is never read for the ML table.
     assert "note" not in plan.split("ReadSchema")[1].split("\n")[0]
 
