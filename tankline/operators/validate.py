@@ -27,14 +27,20 @@ SUPERSEDED = "superseded"
 REASONS = (REJECTED_FILE, BAD_TIMESTAMP, MISSING_TANK_ID, BAD_SENSOR, MISSING_LABEL, SUPERSEDED)
 
 
-def typed_lines(readings: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+RAW_PREFIX = "raw_"
+
+
+def typed_lines(readings: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, keep_raw: bool = False) -> DataFrame:
     """Raw lines with the time and sensors parsed and missing-value tokens nulled.
 
     Columns: the arrival order, `upload_id`, `line_no`, the parsed time, key, sensors,
-    labels (raw text, unnormalised) and the extra columns present in the input.
+    labels (raw text, unnormalised) and the extra columns present in the input; with
+    `keep_raw`, also the untouched required cells as `raw_<name>`.
     """
     extras = [c for c in spec.extras if c in readings.columns]
+    raw = [F.col(c).alias(RAW_PREFIX + c) for c in spec.required] if keep_raw else []
     return readings.select(
+        *raw,
         F.col(spec.order),
         F.col("upload_id"),
         F.col("line_no"),
@@ -64,14 +70,14 @@ def first_failure(spec: SeriesSpec = DEFAULT_SPEC, rejected_col: str = "_rejecte
 
 
 def assess_lines(
-    readings: DataFrame, uploads: DataFrame, spec: SeriesSpec = DEFAULT_SPEC
+    readings: DataFrame, uploads: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, keep_raw: bool = False
 ) -> DataFrame:
     """Typed lines with `reason`: why the line is invalid, null when it is valid.
 
     The rejected files are a projection of the manifest; they are broadcast when
     their count allows it, and shuffle-joined on `upload_id` otherwise.
     """
-    typed = typed_lines(readings, spec)
+    typed = typed_lines(readings, spec, keep_raw)
     rejected = rejected_files(uploads, spec).withColumn("_rejected", F.lit(True))
     joined = join_checked(typed, rejected, "upload_id", "left")
     flagged = joined.withColumn("_rejected", F.coalesce(F.col("_rejected"), F.lit(False)))

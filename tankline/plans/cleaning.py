@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tankline.operators.dedup import keep_latest, keep_latest_counted, rank_arrivals
 from tankline.operators.ranking import dense_rank_values, position_in_key
-from tankline.operators.validate import REASONS, SUPERSEDED, assess_lines, normalize_labels, typed_lines, valid_lines
+from tankline.operators.validate import RAW_PREFIX, REASONS, SUPERSEDED, assess_lines, normalize_labels, typed_lines, valid_lines
 from tankline.plans import sqlparts
 from tankline.plans.pipeline import clean_readings
 from tankline.plans.storage import write_and_read
@@ -126,27 +126,32 @@ SELECT tank_id, timestamp,
 FROM clean"""
 
 
-def _quarantine(readings: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Every raw line that does not reach the clean readings, with its first failing reason.
+def _outcomes(readings: DataFrame, uploads: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Every raw line with `reason`: its first failing rule, `superseded` when a later
+    valid copy of the same reading wins, or null when it reaches the clean readings.
 
-    Invalid lines carry their reason from validation; valid lines that lose to a later
-    arrival are `superseded`.  Invalid lines are windowed each on its own (their key
-    includes `src_seq`), so nulls in tank or time never pile into one window group.
+    Invalid lines are windowed each on its own (their key includes `src_seq`), so
+    nulls in tank or time never pile into one window group.
     """
-    assessed = assess_lines(readings, uploads)
+    assessed = assess_lines(readings, uploads, keep_raw=keep_raw)
     ranked = rank_arrivals(
         assessed.withColumn("_solo", F.when(F.col("reason").isNotNull(), F.col(_SPEC.order))),
         cluster=["_solo"],
     )
     reason = F.when(F.col("reason").isNotNull(), F.col("reason")).when(F.col("arrival_rank") > 1, F.lit(SUPERSEDED))
-    return ranked.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(_SPEC.order, "reason")
+    return ranked.withColumn("reason", reason)
 
 
 def quarantine_rows(readings: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The quarantine table: raw cells of each set-aside line with its reason."""
-    reasons = _quarantine(readings, uploads)
-    raw = readings.select(_SPEC.order, "upload_id", "line_no", *_RAW_CELLS)
-    return raw.join(reasons, _SPEC.order).select(_SPEC.order, "upload_id", "line_no", "reason", *_RAW_CELLS)
+    """The quarantine table: raw cells of each set-aside line with its reason.
+
+    Raw cells travel with the line through validation and the keep-latest window, so
+    no join back to the raw table is needed.
+    """
+    out = _outcomes(readings, uploads, keep_raw=True).where(F.col("reason").isNotNull())
+    return out.select(
+        _SPEC.order, "upload_id", "line_no", "reason", *[F.col(RAW_PREFIX + c).alias(c) for c in _RAW_CELLS]
+    )
 
 
 def quarantine_rows_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,15 +181,8 @@ WHERE o.reason IS NOT NULL"""
 def cleaning_audit(readings: DataFrame, uploads: DataFrame) -> DataFrame:
     """Raw lines counted by outcome (`kept` or the first failing reason), all seven listed."""
     spark = readings.sparkSession
-    assessed = assess_lines(readings, uploads)
-    ranked = rank_arrivals(
-        assessed.withColumn("_solo", F.when(F.col("reason").isNotNull(), F.col(_SPEC.order))),
-        cluster=["_solo"],
-    )
-    outcome = F.coalesce(
-        F.col("reason"), F.when(F.col("arrival_rank") > 1, F.lit(SUPERSEDED)).otherwise(F.lit("kept"))
-    )
-    counts = ranked.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("lines"))
+    outcome = F.coalesce(F.col("reason"), F.lit("kept"))
+    counts = _outcomes(readings, uploads).groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("lines"))
     names = spark.createDataFrame([(o,) for o in ("kept", *REASONS)], "outcome string")
     # Seven outcome names against at most seven counted groups: both sides are fixed-size.
     full = names.join(F.broadcast(counts), "outcome", "left").fillna(0, ["lines"])
