@@ -40,6 +40,34 @@ ANCHOR_EPOCH = "epoch"
 ANCHOR_FIRST_DAY = "first_day"
 ANCHOR_MONTH = "month"
 
+# Calendar grids closed on the right and stamped with the period's last day at 00:00:
+# a reading at t belongs to the first period end (midnight) at or after t.
+ANCHOR_WEEK_END = "week_end"  # weeks ending on Sunday
+ANCHOR_MONTH_END = "month_end"
+ANCHOR_QUARTER_END = "quarter_end"
+ANCHOR_YEAR_END = "year_end"
+RIGHT_CLOSED = (ANCHOR_WEEK_END, ANCHOR_MONTH_END, ANCHOR_QUARTER_END, ANCHOR_YEAR_END)
+CALENDAR = (ANCHOR_MONTH, *RIGHT_CLOSED)
+
+
+def period_end_stamp(col: str, anchor: str) -> Column:
+    """Midnight of the first period-end day at or after the timestamp."""
+    # The day just before the instant: period ends strictly after it qualify.
+    d = F.to_date(F.timestamp_add("MICROSECOND", F.lit(-1), F.col(col)))
+    if anchor == ANCHOR_WEEK_END:
+        end = F.next_day(d, "Sun")
+    elif anchor == ANCHOR_MONTH_END:
+        end = F.when(F.last_day(d) > d, F.last_day(d)).otherwise(F.last_day(F.add_months(d, 1)))
+    elif anchor == ANCHOR_QUARTER_END:
+        q_end = F.last_day(F.make_date(F.year(d), F.quarter(d) * 3, F.lit(1)))
+        end = F.when(q_end > d, q_end).otherwise(F.last_day(F.add_months(q_end, 3)))
+    elif anchor == ANCHOR_YEAR_END:
+        y_end = F.make_date(F.year(d), F.lit(12), F.lit(31))
+        end = F.when(y_end > d, y_end).otherwise(F.make_date(F.year(d) + 1, F.lit(12), F.lit(31)))
+    else:
+        raise ValueError(f"not a right-closed calendar grid: {anchor!r}")
+    return F.make_timestamp_ntz(F.year(end), F.month(end), F.dayofmonth(end), F.lit(0), F.lit(0), F.lit(0))
+
 
 def _labels_struct(spec: SeriesSpec) -> Column:
     return F.struct(*[F.col(lab) for lab in spec.labels])
@@ -59,6 +87,9 @@ def with_bucket(
     """
     w_us = width_micros(width)
     df = lines.withColumn("_us", epoch_micros(spec.time))
+    if anchor in RIGHT_CLOSED:
+        df = df.withColumn(bucket_col, period_end_stamp(spec.time, anchor))
+        return df.withColumn("_start_us", epoch_micros(bucket_col))
     if anchor == ANCHOR_MONTH:
         t = F.col(spec.time)
         month_start = F.make_timestamp_ntz(F.year(t), F.month(t), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
@@ -181,8 +212,12 @@ def resample(
     if not deduplicated:
         bucketed = keep_latest(cluster_by_slice(bucketed, spec), spec, cluster=["bucket_start", "_slice"])
     stats = bucket_stats(bucketed, width, spec)
-    labelled = label_buckets(stats, width, spec, regular_rule and anchor != ANCHOR_MONTH)
-    if anchor == ANCHOR_MONTH:
+    labelled = label_buckets(stats, width, spec, regular_rule and anchor not in CALENDAR)
+    if anchor in RIGHT_CLOSED:
+        # Every reading of a right-closed bucket lies at or before its stamp, so the
+        # labels in force at the stamp are those of the bucket's own latest reading.
+        labelled = labelled.withColumns({lab: F.col(f"_last.{lab}") for lab in spec.labels})
+    if anchor in CALENDAR:
         # Calendar buckets have no single width, so no series is "regular" on them.
         labelled = labelled.withColumn("is_regular", F.lit(False))
     cols = [spec.key, "bucket_start", *spec.sensors, "readings", *spec.labels, "is_regular"]

@@ -12,7 +12,7 @@ from tankline.operators.metrics import confusion_table, pair_counts, per_class,
 from tankline.operators.split import time_split
 from tankline.plans.holdout import class_index_table, class_weight_table
 from tankline.plans.pipeline import clean_readings, series_from_lines
-from tankline.operators.resample import ANCHOR_FIRST_DAY
+from tankline.operators.resample import ANCHOR_FIRST_DAY, with_bucket
 from tankline.sources.landed import required_column_check
 
 READING_COLS = ["src_seq", "upload_id", "line_no", "timestamp", "tank_id", "ph", "temp_c", "turb_ntu", "ec",
@@ -169,3 +169,27 @@ def test_f7_class_order_and_weights(spark):
     assert idx == [("CRITICAL", 0), ("NORMAL", 1), ("WARNING", 2)]
     w = {r["class"]: r.weight for r in class_weight_table(split).where("target = 'water_status_label'").collect()}
     assert w == pytest.approx({"CRITICAL": 10 / 3, "NORMAL": 10 / 18, "WARNING": 10 / 9})
+
+
+@pytest.mark.parametrize(
+    "anchor, stamps",
+    [
+        ("month_end", ["2024-01-31", "2024-01-31", "2024-02-29", "2024-03-31"]),
+        ("week_end", ["2024-02-04", "2024-02-04", "2024-02-04", "2024-03-03"]),
+        ("quarter_end", ["2024-03-31", "2024-03-31", "2024-03-31", "2024-03-31"]),
+        ("year_end", ["2024-12-31", "2024-12-31", "2024-12-31", "2024-12-31"]),
+    ],
+)
+def test_right_closed_calendar_grids(spark, anchor, stamps):
+    times = [dt.datetime(2024, 1, 28, 12), dt.datetime(2024, 1, 31, 0), dt.datetime(2024, 1, 31, 0, 0, 1),
+             dt.datetime(2024, 3, 3, 0)]
+    df = spark.createDataFrame([(t,) for t in times], "timestamp timestamp_ntz")
+    got = [r.bucket_start.strftime("%Y-%m-%d") for r in with_bucket(df, anchor=anchor).orderBy("timestamp").collect()]
+    assert got == stamps
+
+
+def test_month_end_labels_come_from_the_last_reading(spark):
+    day = dt.datetime(2024, 1, 30)
+    got = series_from_lines(_series_input(spark, [(0, 1, "A"), (60, 3, "B"), (60 * 24, 5, "C"), (60 * 25, 7, "D")], day),
+                            anchor="month_end").orderBy("timestamp").collect()
+    assert [(r.timestamp.strftime("%m-%d"), r.ph, r.water_status_label) for r in got] == [("01-31", 3.0, "C"), ("02-29", 7.0, "D")]
