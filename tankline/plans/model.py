@@ -99,7 +99,7 @@ def fit_forest(
         raise ValueError(f"no training rows for {label_col}: the ML table or its training split is empty")
     feature_cols = spec.feature_columns
     rows = train.select(spec.key, spec.time, label_col, *feature_cols)
-    rows = rows.repartition(settings.fit_partitions, spec.key).sortWithinPartitions(spec.key, spec.time)
+    rows = rows.repartition(settings.fit_partitions, spec.key, spec.time).sortWithinPartitions(spec.key, spec.time)
     rows = assemble(_indexed(_weighted(rows, label_col, classes), label_col, classes), feature_cols)
     forest = RandomForestClassifier(
         featuresCol="features",

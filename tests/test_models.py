@@ -89,3 +89,11 @@ def test_no_training_rows_fails_clearly(spark):
     split = _tiny_split(spark, [], ["NORMAL"])
     with pytest.raises(ValueError, match="no training rows"):
         fit_forest(split.where("is_train"), "water_status_label", SMALL)
+
+
+def test_same_seed_data_and_layout_give_the_same_forest(spark, sf001):
+    train = written_split(spark, sf001).where("is_train")
+    a = fit_forest(train, "algae_label", SMALL)
+    b = fit_forest(train, "algae_label", SMALL)
+    assert [t.numNodes for t in a.model.trees] == [t.numNodes for t in b.model.trees]
+    assert a.model.featureImportances == b.model.featureImportances
