@@ -27,8 +27,9 @@ from tankline.spec import DEFAULT_SPEC, SeriesSpec
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Forest hyper-parameters.  Depth is bounded (MLlib allows at most 30); the
-    trees are otherwise grown as in the reference settings."""
+    """Forest hyper-parameters: 400 trees, seed 42, at least 2 rows per leaf and 4 of
+    the 20 features tried per split.  Depth is bounded (MLlib allows at most 30) and
+    thresholds are binned."""
 
     num_trees: int = 400
     max_depth: int = 10

@@ -11,25 +11,23 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankline.operators.features import add_trailing_features, drop_warmup, feature_vector
+from tankline.operators.features import add_trailing_features, feature_vector
 from tankline.operators.resample import (
     ANCHOR_FIRST_DAY,
     ANCHOR_MONTH,
     DEFAULT_WIDTH,
-    as_series,
     bucket_stats,
     complete_buckets,
     gap_stats,
     label_buckets,
-    resample,
     with_bucket,
 )
 from tankline.operators.sizing import join_checked
 from tankline.plans import sqlparts
-from tankline.plans.pipeline import clean_readings, ml_from_series, ml_table, series_from_lines
+from tankline.plans.pipeline import clean_readings, ml_table, series_from_lines
 from tankline.plans.storage import write_and_read
 from tankline.sources.landed import read_landed, read_table
-from tankline.spec import DEFAULT_SPEC, FEATURE_SUFFIXES
+from tankline.spec import DEFAULT_SPEC
 
 _SPEC = DEFAULT_SPEC
 _MEANS = [*_SPEC.sensors]
