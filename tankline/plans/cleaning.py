@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tankline.operators.dedup import keep_latest, keep_latest_counted, rank_arrivals
 from tankline.operators.ranking import dense_rank_values, position_in_key
+from tankline.operators.sizing import join_checked
 from tankline.operators.validate import RAW_PREFIX, REASONS, SUPERSEDED, assess_lines, normalize_labels, typed_lines, valid_lines
 from tankline.plans import sqlparts
 from tankline.plans.pipeline import clean_readings
@@ -115,8 +116,10 @@ def sort_series_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = clean.checkpoint(eager=True)
     ranks = dense_rank_values(clean, _SPEC.key, "tank_rank")
     positioned = position_in_key(clean, _SPEC.key, _SPEC.time, "row_in_tank")
-    # One row per distinct tank: joined by key (a shuffle join when the tank count is large).
-    return positioned.join(ranks, _SPEC.key).select(_SPEC.key, _SPEC.time, "tank_rank", "row_in_tank")
+    # One row per distinct tank, broadcast after a size check so the readings are not
+    # shuffled by tank (which would gather a hot tank in one task).
+    joined = join_checked(positioned, ranks, _SPEC.key)
+    return joined.select(_SPEC.key, _SPEC.time, "tank_rank", "row_in_tank")
 
 
 SORT_SERIES_SQL = f"""WITH {sqlparts.CLEAN_CTES}
