@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+def checked_side(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """`small` with a broadcast hint when it has at most `max_rows` rows, else unchanged.
+
+    Count once and reuse the result when the same side joins several times.
+    """
+    rows = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if rows <= max_rows else small
+
+
 def join_checked(
     big: DataFrame,
     small: DataFrame,
@@ -26,6 +35,4 @@ def join_checked(
     `small` is counted once; callers pass a side that is cheap to compute (a
     manifest projection or an aggregate), and should cache it if it is not.
     """
-    rows = small.limit(max_rows + 1).count()
-    side = F.broadcast(small) if rows <= max_rows else small
-    return big.join(side, on, how)
+    return big.join(checked_side(small, max_rows), on, how)
