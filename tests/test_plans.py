@@ -36,3 +36,8 @@ def test_clean_readings_windows_are_keyed(spark, sf001):
     t = read_landed(spark, sf001)
     plan = _plan(clean_readings(t.readings, t.uploads))
     assert "SinglePartition" not in plan
+    # Superseded copies are dropped map-side, before the (tank, time) exchange.
+    lines = plan.splitlines()
+    partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(tank_id" in line)
+    assert exchange < partial
