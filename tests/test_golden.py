@@ -193,3 +193,15 @@ def test_month_end_labels_come_from_the_last_reading(spark):
     got = series_from_lines(_series_input(spark, [(0, 1, "A"), (60, 3, "B"), (60 * 24, 5, "C"), (60 * 25, 7, "D")], day),
                             anchor="month_end").orderBy("timestamp").collect()
     assert [(r.timestamp.strftime("%m-%d"), r.ph, r.water_status_label) for r in got] == [("01-31", 3.0, "C"), ("02-29", 7.0, "D")]
+
+
+def test_regularity_from_aggregates_agrees_with_gap_statistics(spark, sf001):
+    from tankline.operators.resample import resample
+    from tankline.plans.series import regular_series_tanks_from_tables
+    from tankline.sources.landed import read_landed
+
+    t = read_landed(spark, sf001)
+    clean = clean_readings(t.readings, t.uploads)
+    from_gaps = {r.tank_id: r.is_regular for r in regular_series_tanks_from_tables(spark, sf001).collect()}
+    from_buckets = {r.tank_id: r.is_regular for r in resample(clean, keep_all=True).select("tank_id", "is_regular").distinct().collect()}
+    assert from_gaps == from_buckets
