@@ -36,7 +36,7 @@ FREQUENT_WORDS = 200_000
 #: Different words that a task counts before it passes its counts on.
 COUNTED_WORDS = 500_000
 DIMENSIONS = 24
-BATCH = 8192
+BATCH = 2048
 NOISE = 64
 NOISE_RATIO = 10.0
 RATE = 0.15
@@ -85,15 +85,17 @@ class Lexicon:
 
     total: int
     distinct: int
+    own: int  # words with a class of their own
     words: dict[bytes, int]  # frequent words, numbered by falling count
     counts: np.ndarray
     group_mass: np.ndarray  # per group, counts plus a half for each word and for an unseen one
 
     @property
     def classes(self) -> np.ndarray:
-        """The class of each frequent word."""
-        out = np.arange(len(self.words))
-        out[OWN_CLASSES:] = [OWN_CLASSES + group_of(w) for w in list(self.words)[OWN_CLASSES:]]
+        """The class of each frequent word, and a last entry that stands for number -1."""
+        out = np.arange(len(self.words) + 1)
+        out[self.own : -1] = [self.own + group_of(w) for w in list(self.words)[self.own :]]
+        out[-1] = 0
         return out
 
     @property
@@ -110,25 +112,24 @@ class Lexicon:
         return np.fromiter(map(self.words.get, tokens, (-1,) * len(tokens)), np.int64, len(tokens))
 
     def class_shares(self) -> np.ndarray:
-        own = np.zeros(OWN_CLASSES)
-        own[: min(OWN_CLASSES, len(self.counts))] = self.counts[:OWN_CLASSES]
-        shares = np.concatenate([own + 0.5, self.group_mass])
+        shares = np.concatenate([self.counts[: self.own] + 0.5, self.group_mass])
         return shares / shares.sum()
 
 
-def build_lexicon(vocabulary: DataFrame) -> Lexicon:
+def build_lexicon(vocabulary: DataFrame, own_classes: int, frequent_words: int) -> Lexicon:
     """Totals, frequent words and group masses of a table of word counts."""
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    frequent = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    frequent = vocabulary.orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
     words = {w: i for i, w in enumerate(frequent.column("word").to_pylist())}
     counts = frequent.column("n").to_numpy().astype(float)
     mass = np.full(GROUPS, 0.5)
     group = F.crc32(F.expr("substring(word, -3, 3)")) % GROUPS
     for row in vocabulary.groupBy(group.alias("g")).agg(F.sum(F.col("n") + 0.5).alias("mass")).collect():
         mass[row["g"]] += row["mass"]
-    for word in list(words)[:OWN_CLASSES]:
+    own = min(own_classes, len(words))
+    for word in list(words)[:own]:
         mass[group_of(word)] -= counts[words[word]] + 0.5
-    return Lexicon(total, distinct, words, counts, np.maximum(mass, 0.5))
+    return Lexicon(total, distinct, own, words, counts, np.maximum(mass, 0.5))
 
 
 class LogBilinear:
@@ -144,7 +145,7 @@ class LogBilinear:
             "position": np.ones((2, DIMENSIONS), dtype=np.float32),
             "bias": np.log(shares).astype(np.float32),
         }
-        self.squares = {k: np.full(v.shape, 1e-2, dtype=np.float32) for k, v in self.parts.items()}
+        self.squares = {k: np.ones(v.shape, dtype=np.float32) for k, v in self.parts.items()}
 
     def _step(self, name: str, rows: np.ndarray | slice, gradient: np.ndarray) -> None:
         self.squares[name][rows] += gradient**2
@@ -153,8 +154,9 @@ class LogBilinear:
     def _scatter(self, name: str, at: np.ndarray, gradient: np.ndarray) -> None:
         """One step for rows that may occur many times."""
         order = np.argsort(at, kind="stable")
-        rows, first = np.unique(at[order], return_index=True)
-        self._step(name, rows, np.add.reduceat(gradient[order], first, axis=0))
+        rows = at[order]
+        first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+        self._step(name, rows[first], np.add.reduceat(gradient[order], first, axis=0))
 
     def train(self, before2: np.ndarray, before1: np.ndarray, word: np.ndarray, drawn: np.ndarray) -> None:
         """One noise-contrastive step on a batch; all its tokens share the `drawn` noise classes."""
@@ -163,9 +165,8 @@ class LogBilinear:
         log_noise = np.log(NOISE_RATIO * self.noise).astype(np.float32)
         true = np.einsum("ij,ij->i", query, p["target"][word]) + p["bias"][word] - log_noise[word]
         false = query @ p["target"][drawn].T + (p["bias"] - log_noise)[drawn]
-        scale = np.float32(1 / len(word))
-        up = scale / (1 + np.exp(np.clip(true, -30, 30)))
-        down = -scale * np.float32(NOISE_RATIO / len(drawn)) / (1 + np.exp(np.clip(-false, -30, 30)))
+        up = 1 / (1 + np.exp(np.clip(true, -30, 30)))
+        down = -np.float32(NOISE_RATIO / len(drawn)) / (1 + np.exp(np.clip(-false, -30, 30)))
         change = up[:, None] * p["target"][word] + down @ p["target"][drawn]
         both = np.concatenate([word, drawn])
         self._scatter("target", both, np.concatenate([up[:, None] * query, down.T @ query]))
@@ -179,7 +180,7 @@ def class_sequence(lexicon: Lexicon, classes: np.ndarray, tokens: list[bytes], n
     """The class of every token."""
     out = classes[numbers]
     rare = np.flatnonzero(numbers < 0)
-    out[rare] = [OWN_CLASSES + group_of(tokens[i]) for i in rare.tolist()]
+    out[rare] = [lexicon.own + group_of(tokens[i]) for i in rare.tolist()]
     return out
 
 
@@ -253,7 +254,7 @@ def _score_known(docs: DataFrame, lexicon: Lexicon, tables: ScoreTables) -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, model = shared.value
         classes, base, end = known.classes, known.base, known.words.get(END, 0)
-        share = np.concatenate([np.zeros(OWN_CLASSES), np.log10(known.mass / known.group_mass)])
+        share = np.concatenate([np.zeros(known.own), np.log10(known.mass / known.group_mass)])
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             out: list[tuple] = []
@@ -263,7 +264,7 @@ def _score_known(docs: DataFrame, lexicon: Lexicon, tables: ScoreTables) -> Data
                 sequence = class_sequence(known, classes, tokens, numbers)
                 frequent = numbers >= 0
                 base_sum = base[numbers[frequent]].sum()
-                grouped = sequence >= OWN_CLASSES
+                grouped = sequence >= known.own
                 score = model.log10(np.concatenate([[end, end], sequence])).sum(dtype=np.float64)
                 score += share[sequence[grouped]].sum() + base[numbers[grouped & frequent]].sum()
                 rare = [tokens[i] for i in np.flatnonzero(~frequent).tolist()]
@@ -280,7 +281,9 @@ def _score_known(docs: DataFrame, lexicon: Lexicon, tables: ScoreTables) -> Data
     return docs.select("doc_id", held_out().alias("held_out"), "text").mapInArrow(run, SCORES)
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(
+    docs: DataFrame, own_classes: int = OWN_CLASSES, frequent_words: int = FREQUENT_WORDS
+) -> DataFrame:
     """Every document's tokens and its log10 probability under a model of the training documents.
 
     `base_score` is that of independent words with smoothed shares; `score` is the trained
@@ -291,7 +294,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     docs = id_and_text(docs)
     training = docs.where(~held_out())
     vocabulary = written(count_words(training), "vocabulary")
-    lexicon = build_lexicon(vocabulary)
+    lexicon = build_lexicon(vocabulary, own_classes, frequent_words)
     tables = ScoreTables.of(train_model(training, lexicon))
     scored = written(_score_known(docs, lexicon, tables), "scores")
     rare = scored.select("row", F.explode("rare").alias("word")).join(vocabulary, "word", "left")
@@ -301,7 +304,6 @@ def score_documents(docs: DataFrame) -> DataFrame:
     )
     joined = scored.drop("rare").join(sums, "row", "left")
     rare_base = F.coalesce("rare_base", F.lit(0.0))
-    # With no training token at all, even the end token is unknown and counted as rare.
     return joined.select(
         "doc_id", "held_out", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(lexicon.total).cast("long").alias("train_tokens"),
