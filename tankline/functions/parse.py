@@ -10,17 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # YYYY-MM-DD, a space or T, HH:MM:SS and an optional fraction of 1 to 6 digits.
-TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
-# A decimal number: optional sign, digits with an optional fraction or a leading
-# point, optional exponent.
-DECIMAL_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-# An infinite value: inf or infinity in any case, with an optional sign.
-INFINITY_FORM = r"^[+-]?([iI][nN][fF]([iI][nN][iI][tT][yY])?)$"
-
-# Either form, tested with one match.
-NUMBER_FORM = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)$"
+# A decimal number (digits with an optional fraction, or a leading point, and an optional
+# exponent) or inf or infinity in any case, each with an optional sign.
+NUMBER_FORM = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)\z"
 
 
 def parse_timestamp(col: Column | str) -> Column:

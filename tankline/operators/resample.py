@@ -40,35 +40,37 @@ ANCHOR_EPOCH = "epoch"
 ANCHOR_FIRST_DAY = "first_day"
 ANCHOR_MONTH = "month"
 
-# Calendar grids closed on the right and stamped with the period's last day at 00:00:
-# a reading at t belongs to the first period end (midnight) at or after t.
+# Calendar grids stamped with the period's last day at 00:00.  The whole last day belongs
+# to the period, so readings may be later than the stamp; labels are as of the stamp.
 ANCHOR_WEEK_END = "week_end"  # weeks ending on Sunday
 ANCHOR_MONTH_END = "month_end"
 ANCHOR_QUARTER_END = "quarter_end"
 ANCHOR_YEAR_END = "year_end"
-RIGHT_CLOSED = (ANCHOR_WEEK_END, ANCHOR_MONTH_END, ANCHOR_QUARTER_END, ANCHOR_YEAR_END)
-CALENDAR = (ANCHOR_MONTH, *RIGHT_CLOSED)
+PERIOD_END = (ANCHOR_WEEK_END, ANCHOR_MONTH_END, ANCHOR_QUARTER_END, ANCHOR_YEAR_END)
+CALENDAR = (ANCHOR_MONTH, *PERIOD_END)
 
 
 def period_end_stamp(col: str, anchor: str) -> Column:
-    """Midnight of the first period-end day at or after the timestamp."""
-    # The day just before the instant: period ends strictly after it qualify.
-    d = F.to_date(F.timestamp_add("MICROSECOND", F.lit(-1), F.col(col)))
+    """Midnight at the start of the last day of the period that holds the timestamp."""
+    d = F.to_date(F.col(col))
     if anchor == ANCHOR_WEEK_END:
-        end = F.next_day(d, "Sun")
+        end = F.next_day(F.date_sub(d, 1), "Sun")
     elif anchor == ANCHOR_MONTH_END:
-        end = F.when(F.last_day(d) > d, F.last_day(d)).otherwise(F.last_day(F.add_months(d, 1)))
+        end = F.last_day(d)
     elif anchor == ANCHOR_QUARTER_END:
-        q_end = F.last_day(F.make_date(F.year(d), F.quarter(d) * 3, F.lit(1)))
-        end = F.when(q_end > d, q_end).otherwise(F.last_day(F.add_months(q_end, 3)))
+        end = F.last_day(F.make_date(F.year(d), F.quarter(d) * 3, F.lit(1)))
     elif anchor == ANCHOR_YEAR_END:
-        y_end = F.make_date(F.year(d), F.lit(12), F.lit(31))
-        end = F.when(y_end > d, y_end).otherwise(F.make_date(F.year(d) + 1, F.lit(12), F.lit(31)))
+        end = F.make_date(F.year(d), F.lit(12), F.lit(31))
     else:
-        raise ValueError(f"not a right-closed calendar grid: {anchor!r}")
+        raise ValueError(f"not a period-end calendar grid: {anchor!r}")
     return F.make_timestamp_ntz(F.year(end), F.month(end), F.dayofmonth(end), F.lit(0), F.lit(0), F.lit(0))
 
 
+def grid_anchor(width: timedelta | int) -> str:
+    """The clock grid for widths that divide a day, else each series' first midnight."""
+    return ANCHOR_EPOCH if 86_400_000_000 % width_micros(width) == 0 else ANCHOR_FIRST_DAY
+
+
 def _labels_struct(spec: SeriesSpec) -> Column:
     return F.struct(*[F.col(lab) for lab in spec.labels])
 
@@ -87,7 +89,7 @@ def with_bucket(
     """
     w_us = width_micros(width)
     df = lines.withColumn("_us", epoch_micros(spec.time))
-    if anchor in RIGHT_CLOSED:
+    if anchor in PERIOD_END:
         df = df.withColumn(bucket_col, period_end_stamp(spec.time, anchor))
         return df.withColumn("_start_us", epoch_micros(bucket_col))
     if anchor == ANCHOR_MONTH:
@@ -120,8 +122,8 @@ def bucket_stats(
     """One row per (key, bucket) holding at least one reading.
 
     Columns: sensor means (NaN, from +inf and -inf together, becomes null), `readings`,
-    `_last` (labels of the bucket's latest reading), `_edge` (labels of the reading
-    exactly on the bucket start, if any) and the aggregates used to decide regularity.
+    `_last` (labels of the bucket's latest reading), `_edge` (labels of its latest reading
+    at or before the stamp, if any) and the aggregates used to decide regularity.
     """
     w_us = width_micros(width)
     residue = F.pmod(F.col("_us"), F.lit(w_us))
@@ -133,7 +135,7 @@ def bucket_stats(
         *means,
         F.count(F.lit(1)).alias("readings"),
         F.max_by(_labels_struct(spec), F.col("_us")).alias("_last"),
-        F.max(F.when(F.col("_us") == F.col("_start_us"), _labels_struct(spec))).alias("_edge"),
+        F.max_by(_labels_struct(spec), F.when(F.col("_us") <= F.col("_start_us"), F.col("_us"))).alias("_edge"),
         F.min("_us").alias("_first_us"),
         F.max("_us").alias("_last_us"),
         F.min(residue).alias("_res_lo"),
@@ -147,11 +149,13 @@ def label_buckets(
     spec: SeriesSpec = DEFAULT_SPEC,
     regular_rule: bool = True,
     bucket_col: str = "bucket_start",
+    stamp_day: bool = False,
 ) -> DataFrame:
     """Attach as-of labels (and, with `regular_rule`, the regular-series exception).
 
     Adds `is_regular` and `_asof` (labels as of the bucket start); the labels
     themselves are written to the label columns.  Buckets without a label keep nulls.
+    With `stamp_day` a regular series must also have its readings on the stamps' days.
     """
     w_us = width_micros(width)
     ordered = Window.partitionBy(spec.key).orderBy(bucket_col)
@@ -160,6 +164,9 @@ def label_buckets(
     span = F.max("_last_us").over(whole) - F.min("_first_us").over(whole)
     same_residue = F.min("_res_lo").over(whole) == F.max("_res_hi").over(whole)
     is_regular = (n >= 3) & (span == (n - 1) * F.lit(w_us)) & same_residue
+    if stamp_day:
+        late = F.max(F.to_date(from_epoch_micros(F.col("_last_us"))) != F.to_date(bucket_col)).over(whole)
+        is_regular = is_regular & ~late
     asof = F.coalesce(F.col("_edge"), F.lag("_last", 1).over(ordered))
     df = stats.withColumns({"is_regular": is_regular, "_asof": asof})
     chosen = F.when(F.col("is_regular"), F.col("_last")).otherwise(F.col("_asof")) if regular_rule else F.col("_asof")
@@ -211,14 +218,12 @@ def resample(
     bucketed = with_bucket(lines, width, spec, anchor)
     if not deduplicated:
         bucketed = keep_latest(cluster_by_slice(bucketed, spec), spec, cluster=["bucket_start", "_slice"])
-    stats = bucket_stats(bucketed, width, spec)
-    labelled = label_buckets(stats, width, spec, regular_rule and anchor not in CALENDAR)
-    if anchor in RIGHT_CLOSED:
-        # Every reading of a right-closed bucket lies at or before its stamp, so the
-        # labels in force at the stamp are those of the bucket's own latest reading.
-        labelled = labelled.withColumns({lab: F.col(f"_last.{lab}") for lab in spec.labels})
-    if anchor in CALENDAR:
-        # Calendar buckets have no single width, so no series is "regular" on them.
+    weekly = anchor == ANCHOR_WEEK_END
+    step = timedelta(days=7) if weekly else width
+    # Calendar buckets other than weeks have no single width, so no series is regular on them.
+    regular_rule = regular_rule and (weekly or anchor not in CALENDAR)
+    labelled = label_buckets(bucket_stats(bucketed, step, spec), step, spec, regular_rule, stamp_day=weekly)
+    if anchor in CALENDAR and not weekly:
         labelled = labelled.withColumn("is_regular", F.lit(False))
     cols = [spec.key, "bucket_start", *spec.sensors, "readings", *spec.labels, "is_regular"]
     out = labelled.select(*cols)

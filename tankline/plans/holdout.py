@@ -44,11 +44,9 @@ def split_from_tables(spark: SparkSession, base_dir: str, test_ratio: float = DE
 
 def long_labels(split: DataFrame) -> DataFrame:
     """One row per ML row and target: `target, tank_id, timestamp, label, is_train`."""
-    parts = [
-        split.select(F.lit(lab).alias("target"), _SPEC.key, _SPEC.time, F.col(lab).alias("label"), "is_train")
-        for lab in _SPEC.labels
-    ]
-    return parts[0].unionByName(parts[1])
+    targets = F.array(*[F.struct(F.lit(lab).alias("target"), F.col(lab).alias("label")) for lab in _SPEC.labels])
+    rows = split.select(_SPEC.key, _SPEC.time, "is_train", F.inline(targets))
+    return rows.select("target", _SPEC.key, _SPEC.time, "label", "is_train")
 
 
 def previous_label_scores(split: DataFrame) -> DataFrame:
@@ -56,12 +54,12 @@ def previous_label_scores(split: DataFrame) -> DataFrame:
     w = Window.partitionBy(_SPEC.key).orderBy(_SPEC.time)
     prev = split.withColumns({f"_prev_{lab}": F.lag(lab).over(w) for lab in _SPEC.labels})
     test = prev.where(~F.col("is_train"))
-    parts = [
-        test.select(F.lit(lab).alias("target"), _SPEC.key, _SPEC.time, F.col(lab).alias("label"),
-                    F.col(f"_prev_{lab}").alias("prediction"))
+    targets = F.array(*[
+        F.struct(F.lit(lab).alias("target"), F.col(lab).alias("label"), F.col(f"_prev_{lab}").alias("prediction"))
         for lab in _SPEC.labels
-    ]
-    return parts[0].unionByName(parts[1])
+    ])
+    rows = test.select(_SPEC.key, _SPEC.time, F.inline(targets))
+    return rows.select("target", _SPEC.key, _SPEC.time, "label", "prediction")
 
 
 def time_split_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:

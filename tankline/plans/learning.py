@@ -22,17 +22,19 @@ from tankline.operators.split import DEFAULT_TEST_RATIO, time_split
 from tankline.plans.model import (
     FittedForest,
     ForestSettings,
+    dataset_key,
     fit_forest,
     load_forest,
     model_folder,
     predict,
     save_forest,
     saved_forest_exists,
+    saved_metadata,
     total_nodes,
 )
 from tankline.plans.pipeline import ml_table
 from tankline.plans.storage import write_and_read
-from tankline.session import run_folder
+from tankline.session import run_folder, work_folder
 from tankline.sources.landed import read_landed
 from tankline.spec import DEFAULT_SPEC, TARGETS
 
@@ -144,7 +146,7 @@ def train_target(
     ev = evaluate(score_rows(fitted, split.where(~F.col("is_train"))))
     meta = _metadata(spark, split, fitted, ev, test_ratio, bucket_minutes)
     save_forest(fitted, meta, path)
-    return summary_of(spark.read.parquet(f"{path}/metadata"))
+    return summary_of(saved_metadata(spark, path))
 
 
 def _target_path(spark: SparkSession, base_dir: str, label_col: str, model_root: str | None) -> str:
@@ -203,10 +205,32 @@ def saved_models(spark: SparkSession, base_dir: str, model_root: str | None = No
     return paths
 
 
-def forest_fit_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+def current_models(
+    spark: SparkSession, base_dir: str, settings: ForestSettings = ForestSettings()
+) -> tuple[DataFrame, dict[str, str]]:
+    """The split of the current tables and forests fitted to exactly its training rows.
+
+    Forests are kept under a fingerprint of the split and the settings, so jobs over the same
+    data share a fit and any change of the data leads to a new one.
+    """
+    split = written_split(spark, base_dir)
+    features = [F.round(c, 9) for c in _SPEC.feature_columns]  # sums may differ in their last bits
+    row_hash = F.xxhash64(_SPEC.key, _SPEC.time, "is_train", *_SPEC.labels, *features)
+    state = split.agg(F.count(F.lit(1)), F.sum(row_hash.cast("decimal(38,0)"))).first()
+    root = work_folder(spark, "fits", dataset_key(f"{settings} {tuple(state)}"))
+    paths = {label: posixpath.join(root, name) for name, label in TARGETS}
+    for label, path in paths.items():
+        if not saved_forest_exists(spark, path):
+            train_target(spark, split, label, path, settings)
+    return split, paths
+
+
+def forest_fit_from_tables(
+    spark: SparkSession, base_dir: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Per target: the fitted forest's size, classes and training rows."""
     rows = []
-    for label, path in saved_models(spark, base_dir).items():
+    for label, path in current_models(spark, base_dir, settings)[1].items():
         fitted, meta = load_forest(spark, path)
         rows.append(
             meta.select(
@@ -223,9 +247,9 @@ def forest_fit_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forest_predict_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per target and test row: the true label and the forest's predicted class."""
-    split = written_split(spark, base_dir)
+    split, paths = current_models(spark, base_dir)
     test = split.where(~F.col("is_train"))
-    parts = [score_rows(load_forest(spark, p)[0], test) for p in saved_models(spark, base_dir).values()]
+    parts = [score_rows(load_forest(spark, p)[0], test) for p in paths.values()]
     return parts[0].unionByName(parts[1])
 
 
@@ -236,7 +260,7 @@ def model_save_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = []
     for name, label in TARGETS:
         path = posixpath.join(root, name)
-        meta = spark.read.parquet(f"{path}/metadata")
+        meta = saved_metadata(spark, path)
         rows.append(meta.select(F.lit(path).alias("path"), *SUMMARY_COLUMNS[:3], "trained_at", "bucket_minutes", "test_ratio",
                                 F.col("metrics.accuracy").alias("accuracy"), F.col("metrics.macro_f1").alias("macro_f1")))
     return rows[0].unionByName(rows[1])
@@ -270,10 +294,16 @@ def evaluate_saved(spark: SparkSession, split: DataFrame, path: str, label_col:
     return evaluate(score_rows(fitted, test).withColumn("target", F.lit(label_col)))
 
 
+def write_evaluation(spark: SparkSession, ev: Evaluation) -> Evaluation:
+    """The evaluation with its report and confusion matrix written as tables."""
+    report = write_and_read(spark, ev.report, "classification_report")
+    return Evaluation(report, write_and_read(spark, ev.confusion, "confusion_matrix"), ev.accuracy, ev.macro_f1)
+
+
 def evaluate_saved_model_from_tables(spark: SparkSession, base_dir: str, label_col: str = "water_status_label") -> DataFrame:
     """Per-class report of a saved classifier on the hold-out rebuilt from the current tables."""
     path = saved_models(spark, base_dir)[label_col]
-    return evaluate_saved(spark, written_split(spark, base_dir), path, label_col).report
+    return write_evaluation(spark, evaluate_saved(spark, written_split(spark, base_dir), path, label_col)).report
 
 
 def evaluate_all(spark: SparkSession, base_dir: str, model_root: str | None = None) -> DataFrame:
@@ -284,9 +314,13 @@ def evaluate_all(spark: SparkSession, base_dir: str, model_root: str | None = No
         path = _target_path(spark, base_dir, label, model_root)
         head = [F.lit(name).alias("target"), F.lit(label).alias("label_col")]
         if saved_forest_exists(spark, path):
-            ev = evaluate_saved(spark, split, path, label)
-            row = ev.accuracy.join(ev.macro_f1, "target").select(
-                *head, F.lit("ok").alias("status"), F.col("test_rows").cast("long"), "accuracy", "macro_f1"
+            ev = write_evaluation(spark, evaluate_saved(spark, split, path, label))
+            # An empty hold-out has no scores, but the model still has its row.
+            one = spark.range(1).select(F.lit(label).alias("target"))
+            scores = one.join(ev.accuracy, "target", "left").join(ev.macro_f1, "target", "left")
+            row = scores.select(
+                *head, F.lit("ok").alias("status"), F.coalesce("test_rows", F.lit(0)).cast("long").alias("test_rows"),
+                "accuracy", "macro_f1",
             )
         else:
             row = spark.range(1).select(
@@ -302,6 +336,25 @@ def evaluate_all_models_from_tables(spark: SparkSession, base_dir: str) -> DataF
     return evaluate_all(spark, base_dir)
 
 
+def saved_model_confusion(spark: SparkSession, split: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """Per found model, how many test rows of each class it assigns to each class."""
+    out = spark.createDataFrame([], "target string, true_class string, predicted_class string, count long, true_rows long")
+    for label, path in paths.items():
+        if not saved_forest_exists(spark, path):
+            continue
+        confusion = write_evaluation(spark, evaluate_saved(spark, split, path, label)).confusion
+        true_rows = F.sum("count").over(Window.partitionBy("target", "true_class"))
+        out = out.unionByName(
+            confusion.select("target", "true_class", "predicted_class", "count", true_rows.alias("true_rows"))
+        )
+    return out
+
+
+def saved_model_confusion_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which classes each saved classifier mixes up on the current hold-out."""
+    return saved_model_confusion(spark, written_split(spark, base_dir), saved_models(spark, base_dir))
+
+
 def score_ml(spark: SparkSession, split: DataFrame, paths: dict[str, str]) -> DataFrame:
     """Every ML row scored with both saved models (each with its stored feature list)."""
     water, _ = load_forest(spark, paths["water_status_label"])

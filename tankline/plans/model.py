@@ -1,12 +1,15 @@
 """Class-balanced random forests with MLlib, and their saved form.
 
-A saved model is a folder holding
+A saved model is a folder with a sub-folder per version, each holding
 
 * `forest/`   -- the fitted `RandomForestClassificationModel` (MLlib's own format);
 * `metadata/` -- a one-row Parquet table: label column, feature list, classes,
   training time, bucket width, split ratio and the hold-out metrics (accuracy,
   macro F1, confusion matrix, per-class report, row counts, tank list).
 
+`versions/` lists the complete versions; the latest one counts, so a stop while saving leaves
+the earlier model whole.
+
 Labels are indexed outside the forest, from the stored class list, so a test label
 never seen in training is simply a miss and never an error.
 """
@@ -14,6 +17,7 @@ never seen in training is simply a miss and never an error.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -21,6 +25,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tankline.plans.storage import read_if_present
 from tankline.session import work_folder
 from tankline.spec import DEFAULT_SPEC, SeriesSpec
 
@@ -29,7 +34,8 @@ from tankline.spec import DEFAULT_SPEC, SeriesSpec
 class ForestSettings:
     """Forest hyper-parameters: 400 trees, seed 42, at least 2 rows per leaf and 4 of
     the 20 features tried per split.  Depth is bounded (MLlib allows at most 30) and
-    thresholds are binned."""
+    thresholds are binned.  `fit_partitions` is the number of tasks per round, by default
+    the session's shuffle partitions; the same number and seed give the same trees."""
 
     num_trees: int = 400
     max_depth: int = 10
@@ -37,7 +43,7 @@ class ForestSettings:
     min_instances_per_node: int = 2
     features_per_split: int = 4
     max_bins: int = 32
-    fit_partitions: int = 8
+    fit_partitions: int | None = None
     max_memory_mb: int = 512
 
 
@@ -66,9 +72,14 @@ def training_classes(train: DataFrame, label_col: str) -> list[str]:
 
 
 def _indexed(df: DataFrame, label_col: str, classes: list[str]) -> DataFrame:
-    """Add `label_index` (position in `classes`, null for an unseen label)."""
+    """Add `label_index` (position in `classes`, null for an unseen label).
+
+    The column names its classes, so MLlib neither counts nor limits them.
+    """
     pos = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(label_col))
-    return df.withColumn("label_index", F.when(pos > 0, (pos - 1).cast("double")))
+    index = F.when(pos > 0, (pos - 1).cast("double"))
+    described = {"ml_attr": {"type": "nominal", "name": "label_index", "vals": classes}}
+    return df.withColumn("label_index", index.alias("label_index", metadata=described)).withMetadata("label_index", described)
 
 
 def _weighted(train: DataFrame, label_col: str, classes: list[str]) -> DataFrame:
@@ -100,7 +111,8 @@ def fit_forest(
         raise ValueError(f"no training rows for {label_col}: the ML table or its training split is empty")
     feature_cols = spec.feature_columns
     rows = train.select(spec.key, spec.time, label_col, *feature_cols)
-    rows = rows.repartition(settings.fit_partitions, spec.key, spec.time).sortWithinPartitions(spec.key, spec.time)
+    tasks = settings.fit_partitions or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(tasks, spec.key, spec.time).sortWithinPartitions(spec.key, spec.time)
     rows = assemble(_indexed(_weighted(rows, label_col, classes), label_col, classes), feature_cols)
     forest = RandomForestClassifier(
         featuresCol="features",
@@ -134,29 +146,38 @@ def predict(fitted: FittedForest, df: DataFrame, out: str = "prediction") -> Dat
 
 
 def save_forest(fitted: FittedForest, metadata: DataFrame, path: str) -> str:
-    """Store the forest and its one-row metadata table under `path`, replacing any earlier copy."""
-    fitted.model.write().overwrite().save(f"{path}/forest")
-    metadata.coalesce(1).write.mode("overwrite").parquet(f"{path}/metadata")
+    """Store the forest and its one-row metadata table under `path` as its latest version."""
+    version = uuid.uuid4().hex[:12]
+    fitted.model.write().save(f"{path}/{version}/forest")
+    metadata.coalesce(1).write.parquet(f"{path}/{version}/metadata")
+    listed = metadata.sparkSession.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("saved_at"))
+    listed.coalesce(1).write.mode("append").parquet(f"{path}/versions")
     return path
 
 
+def _latest(spark: SparkSession, path: str) -> str:
+    versions = spark.read.parquet(f"{path}/versions")
+    return f"{path}/{versions.orderBy(F.desc('saved_at'), 'version').first()['version']}"
+
+
+def saved_metadata(spark: SparkSession, path: str) -> DataFrame:
+    """The metadata row of the model saved at `path`."""
+    return spark.read.parquet(f"{_latest(spark, path)}/metadata")
+
+
 def load_forest(spark: SparkSession, path: str) -> tuple[FittedForest, DataFrame]:
     """The saved forest with its stored feature list and classes, and its metadata table."""
-    meta = spark.read.parquet(f"{path}/metadata")
+    version = _latest(spark, path)
+    meta = spark.read.parquet(f"{version}/metadata")
     first = meta.select("label_col", "feature_cols", "classes").first()
-    model = RandomForestClassificationModel.load(f"{path}/forest")
+    model = RandomForestClassificationModel.load(f"{version}/forest")
     fitted = FittedForest(first["label_col"], list(first["classes"]), list(first["feature_cols"]), model)
     return fitted, meta
 
 
 def saved_forest_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a complete saved model is present at `path` (on any file system)."""
-    try:
-        spark.read.parquet(f"{path}/metadata").limit(1).count()
-        RandomForestClassificationModel.load(f"{path}/forest")
-        return True
-    except Exception:  # a missing or partial folder cannot be read
-        return False
+    """Whether a model is saved at `path`; any error but a missing folder is raised."""
+    return read_if_present(spark, f"{path}/versions") is not None
 
 
 def total_nodes(fitted: FittedForest) -> int:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tankline.operators.dedup import keep_latest
 from tankline.operators.features import add_trailing_features, drop_warmup
-from tankline.operators.resample import ANCHOR_EPOCH, DEFAULT_WIDTH, as_series, resample
+from tankline.operators.resample import ANCHOR_EPOCH, DEFAULT_WIDTH, as_series, grid_anchor, resample
 from tankline.operators.validate import normalize_labels, valid_lines
 from tankline.spec import DEFAULT_SPEC, SeriesSpec
 
@@ -62,10 +62,14 @@ def ml_table(
     width: timedelta | int = DEFAULT_WIDTH,
     spec: SeriesSpec = DEFAULT_SPEC,
     regular_rule: bool = True,
+    anchor: str | None = None,
 ) -> DataFrame:
-    """The labelled feature table both classifiers learn from, built from raw lines."""
+    """The labelled feature table both classifiers learn from, built from raw lines.
+
+    `anchor` names the bucket grid; by default it follows from the width.
+    """
     lines = valid_normalized(readings, uploads, spec)
-    series = series_from_lines(lines, width, spec, regular_rule, deduplicated=False)
+    series = series_from_lines(lines, width, spec, regular_rule, anchor or grid_anchor(width), deduplicated=False)
     return ml_from_series(series, spec)
 
 
@@ -74,6 +78,8 @@ def ml_table_from_clean(
     width: timedelta | int = DEFAULT_WIDTH,
     spec: SeriesSpec = DEFAULT_SPEC,
     regular_rule: bool = True,
+    anchor: str | None = None,
 ) -> DataFrame:
     """The ML table from readings that are already clean (one per tank and time)."""
-    return ml_from_series(series_from_lines(clean, width, spec, regular_rule, deduplicated=True), spec)
+    anchor = anchor or grid_anchor(width)
+    return ml_from_series(series_from_lines(clean, width, spec, regular_rule, anchor, deduplicated=True), spec)

@@ -7,7 +7,7 @@ LAG over raw readings.  Tables are read as views named after them.
 
 from __future__ import annotations
 
-from tankline.functions.parse import DECIMAL_FORM, INFINITY_FORM, TIMESTAMP_FORM
+from tankline.functions.parse import NUMBER_FORM, TIMESTAMP_FORM
 from tankline.functions.text import EDGE_WHITE_SPACE
 from tankline.spec import DEFAULT_SPEC, MISSING_TOKENS
 
@@ -32,7 +32,7 @@ def sql_timestamp(col: str) -> str:
 def sql_number(col: str) -> str:
     """Strictly parsed double."""
     return (
-        f"CASE WHEN regexp_full_match({col}, '{DECIMAL_FORM}') OR regexp_full_match({col}, '{INFINITY_FORM}') "
+        f"CASE WHEN regexp_full_match({col}, '{NUMBER_FORM}') "
         f"THEN try_cast({col} AS DOUBLE) END"
     )
 

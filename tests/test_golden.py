@@ -174,13 +174,13 @@ def test_f7_class_order_and_weights(spark):
 @pytest.mark.parametrize(
     "anchor, stamps",
     [
-        ("month_end", ["2024-01-31", "2024-01-31", "2024-02-29", "2024-03-31"]),
-        ("week_end", ["2024-02-04", "2024-02-04", "2024-02-04", "2024-03-03"]),
+        ("month_end", ["2024-01-31", "2024-01-31", "2024-01-31", "2024-03-31"]),
+        ("week_end", ["2024-01-28", "2024-02-04", "2024-02-04", "2024-03-03"]),
         ("quarter_end", ["2024-03-31", "2024-03-31", "2024-03-31", "2024-03-31"]),
         ("year_end", ["2024-12-31", "2024-12-31", "2024-12-31", "2024-12-31"]),
     ],
 )
-def test_right_closed_calendar_grids(spark, anchor, stamps):
+def test_period_end_calendar_grids(spark, anchor, stamps):
     times = [dt.datetime(2024, 1, 28, 12), dt.datetime(2024, 1, 31, 0), dt.datetime(2024, 1, 31, 0, 0, 1),
              dt.datetime(2024, 3, 3, 0)]
     df = spark.createDataFrame([(t,) for t in times], "timestamp timestamp_ntz")
@@ -188,11 +188,11 @@ def test_right_closed_calendar_grids(spark, anchor, stamps):
     assert got == stamps
 
 
-def test_month_end_labels_come_from_the_last_reading(spark):
+def test_month_end_labels_are_those_at_the_stamp(spark):
     day = dt.datetime(2024, 1, 30)
     got = series_from_lines(_series_input(spark, [(0, 1, "A"), (60, 3, "B"), (60 * 24, 5, "C"), (60 * 25, 7, "D")], day),
                             anchor="month_end").orderBy("timestamp").collect()
-    assert [(r.timestamp.strftime("%m-%d"), r.ph, r.water_status_label) for r in got] == [("01-31", 3.0, "C"), ("02-29", 7.0, "D")]
+    assert [(r.timestamp.strftime("%m-%d"), r.ph, r.water_status_label) for r in got] == [("01-31", 4.0, "C")]
 
 
 def test_regularity_from_aggregates_agrees_with_gap_statistics(spark, sf001):

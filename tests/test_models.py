@@ -97,3 +97,28 @@ def test_same_seed_data_and_layout_give_the_same_forest(spark, sf001):
     b = fit_forest(train, "algae_label", SMALL)
     assert [t.numNodes for t in a.model.trees] == [t.numNodes for t in b.model.trees]
     assert a.model.featureImportances == b.model.featureImportances
+
+
+def test_many_classes_can_be_learnt(spark):
+    from tankline.plans.model import ForestSettings, fit_forest
+    from tankline.spec import DEFAULT_SPEC
+
+    features = ", ".join(f"cast(id % 120 as double) as {c}" for c in DEFAULT_SPEC.feature_columns)
+    rows = spark.range(600).selectExpr("'T' as tank_id", "timestamp_seconds(id) as timestamp",
+                                       "concat('L', id % 120) as water_status_label", *features.split(", "))
+    fitted = fit_forest(rows, "water_status_label", ForestSettings(num_trees=2, max_depth=3, fit_partitions=2))
+    assert len(fitted.classes) == 120 and fitted.model.numClasses == 120
+
+
+def test_new_tables_under_one_path_are_fitted_anew(spark, sf001, tmp_path):
+    from tankline.plans.learning import forest_fit_from_tables
+    from tankline.plans.model import ForestSettings
+    from tankline.sources.landed import read_landed
+
+    t, few = read_landed(spark, sf001), ForestSettings(num_trees=2, max_depth=2)
+    t.uploads.write.parquet(str(tmp_path / "csv_uploads.parquet"))
+    rows = []
+    for condition in ("tank_id like 'LAB%'", "true"):
+        t.readings.where(condition).write.mode("overwrite").parquet(str(tmp_path / "tank_readings.parquet"))
+        rows.append({r.target: r.train_rows for r in forest_fit_from_tables(spark, str(tmp_path), few).collect()})
+    assert all(0 < rows[0][target] < rows[1][target] for target in rows[1])

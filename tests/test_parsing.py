@@ -69,3 +69,8 @@ def test_normalisation_is_idempotent_and_folds_case(spark, labels):
     folded = df.select(normalize_label(F.lower("s")).alias("a"), normalize_label(F.concat(F.lit(" "), "s")).alias("b"),
                        normalize_label("s").alias("c")).collect()
     assert all(r["a"] == r["b"] == r["c"] for r in folded)
+
+
+def test_nothing_may_follow_a_value(spark):
+    df = spark.createDataFrame([("6.5\n", "2024-01-01 00:00:00\n"), ("inf\n", "2024-01-01 00:00:00 ")], "n string, t string")
+    assert [tuple(r) for r in df.select(parse_sensor("n"), parse_timestamp("t")).collect()] == [(None, None)] * 2
