@@ -42,7 +42,8 @@ def split_pieces(text: str) -> tuple[str, list[str]]:
 class PieceEncoder:
     """Gives the ids of texts as little-endian 32-bit bytes.
 
-    `cache_size` bounds the remembered pieces; when it is reached the cache starts anew.
+    `cache_size` bounds the remembered pieces.  The first to come are kept, since frequent
+    pieces come early; later ones are forgotten after each call.
     """
 
     def __init__(self, path: str, cache_size: int = 1_000_000):
@@ -72,25 +73,27 @@ class PieceEncoder:
             data, ends = ids.tobytes(), [*starts[1:].tolist(), len(ids) * 4]
             self.cache.update(zip(block, (data[a:b] for a, b in zip(starts.tolist(), ends))))
 
+    def forget(self, pieces: set[str]) -> None:
+        """Drop the pieces just learnt if the cache has outgrown its size."""
+        if len(self.cache) > self.cache_size:
+            for piece in pieces:
+                del self.cache[piece]
+
     def lengths(self, pieces: set[str]) -> dict[str, int]:
         """Token counts of pieces that each follow one space."""
         short = {p for p in pieces if len(p) <= LONGEST_CACHED and " " not in p}
         if new := short.difference(self.cache):
-            if len(self.cache) + len(new) > self.cache_size:
-                self.cache.clear()
-                new = short
             self.learn(new)
         known = self.cache
-        return {p: len(known[p] if p in known else self.ids_alone(" " + p)) // 4 for p in pieces}
+        found = {p: len(known[p] if p in known else self.ids_alone(" " + p)) // 4 for p in pieces}
+        self.forget(new)
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text."""
         cut = [split_pieces(text) for text in texts]
         unknown = {p for _, rest in cut for p in rest}.difference(self.cache)
         special = {p for p in unknown if len(p) > LONGEST_CACHED or " " in p}
-        if len(self.cache) + len(unknown) > self.cache_size:
-            self.cache.clear()
-            unknown = {p for _, rest in cut for p in rest}
         if unknown := unknown - special:
             self.learn(unknown)
         known, out = self.cache, []
@@ -101,6 +104,7 @@ class PieceEncoder:
             else:
                 body = b"".join(map(known.__getitem__, rest))
             out.append(head + body)
+        self.forget(unknown)
         return out
 
 
