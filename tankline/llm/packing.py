@@ -29,7 +29,7 @@ END_ID = 1
 STEPS = 16
 DEPTH = 8
 #: Tokens packed together; a worker holds one block.  At most one sequence a block is not full.
-BLOCK_TOKENS = 8_000_000
+BLOCK_TOKENS = 4_000_000
 
 Piece = tuple[int, int, int, int, int]  # document, start, length, sequence, offset
 

@@ -46,7 +46,7 @@ class PieceEncoder:
     pieces come early; later ones are forgotten after each call.
     """
 
-    def __init__(self, path: str, cache_size: int = 1_000_000):
+    def __init__(self, path: str, cache_size: int = 600_000):
         self.tokenizer = load_tokenizer(path)
         self.cache_size = cache_size
         self.cache: dict[str, bytes] = {}
