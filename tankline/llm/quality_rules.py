@@ -24,7 +24,7 @@ LEAST_DOCUMENTS = 500
 #: Spreads above the upper quartile at which a ratio is too high.
 SPREADS = 6.0
 #: Each ratio with the least spread that is assumed, so that groups of equals tolerate some variety.
-RATIOS = {"symbols": 0.003, "repeated": 0.03, "duplicate_lines": 0.01, "word_length": 0.4}
+RATIOS = {"symbols": 0.003, "repeated": 0.06, "duplicate_lines": 0.01, "word_length": 0.4}
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -141,9 +141,12 @@ def judge(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass all rules, with their columns unchanged."""
-    counted = written(with_text_counts(docs, "_counts"), "text-counts")
-    return with_verdict(counted, "_counts", "_kept").where("_kept").select(docs.columns)
+    """The documents that pass all rules, with their columns unchanged.
+
+    Texts are counted twice, for the thresholds and for the verdict, which costs less than
+    another copy of all texts on disk.
+    """
+    return with_verdict(with_text_counts(docs, "_counts"), "_counts", "_kept").where("_kept").select(docs.columns)
 
 
 def document_quality_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
