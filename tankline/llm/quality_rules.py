@@ -143,10 +143,14 @@ def judge(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass all rules, with their columns unchanged.
 
-    Texts are counted twice, for the thresholds and for the verdict, which costs less than
-    another copy of all texts on disk.
+    Only the counts are written, without the texts; rows are told apart by a hash of their
+    values, so that null and repeated ids do no harm.
     """
-    return with_verdict(with_text_counts(docs, "_counts"), "_counts", "_kept").where("_kept").select(docs.columns)
+    key = F.xxhash64("doc_id", "text", "lang", "source")
+    rows = docs.select("text", "lang", "source", key.alias("_row_key"))
+    counted = written(with_text_counts(rows, "_counts").drop("text"), "text-counts")
+    rejected = with_verdict(counted, "_counts", "_kept").where("not _kept").select("_row_key").distinct()
+    return docs.withColumn("_row_key", key).join(rejected, "_row_key", "left_anti").select(docs.columns)
 
 
 def document_quality_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
