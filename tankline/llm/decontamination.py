@@ -63,7 +63,7 @@ class PatternSet:
             end += 1
 
 
-def pattern_sets(items: Iterable[tuple[str, bytes]], window: int = WINDOW) -> list[PatternSet]:
+def pattern_sets(items: Iterable[tuple[str | None, bytes]], window: int = WINDOW) -> list[PatternSet]:
     """The pattern sets of benchmark items given as (id, text); items without words have none."""
     by_length: dict[int, dict[tuple[bytes, ...], list[str]]] = defaultdict(dict)
     for item, text in items:
@@ -77,13 +77,13 @@ def pattern_sets(items: Iterable[tuple[str, bytes]], window: int = WINDOW) -> li
 
 
 def find_hits(words: list[bytes], sets: list[PatternSet]) -> tuple[list[tuple[int, int]], set[str]]:
-    """The word spans [start, end) covered by occurrences, merged, and the items found."""
+    """The word spans [start, end) covered by occurrences, merged, and the ids of items found."""
     spans, items = [], set()
     for patterns in sets:
         for start, holders in patterns.search(words):
             spans.append((start, start + patterns.length))
             items.update(holders)
-    return merged(spans), items
+    return merged(spans), items - {None}
 
 
 def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -104,7 +104,7 @@ HITS = T.StructType([
 ])
 
 
-def _search_block(docs: DataFrame, items: list[tuple[str, bytes]], window: int) -> DataFrame:
+def _search_block(docs: DataFrame, items: list[tuple[str | None, bytes]], window: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,15 +126,15 @@ def _search_block(docs: DataFrame, items: list[tuple[str, bytes]], window: int)
     return docs.mapInArrow(search, HITS)
 
 
-def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[list[tuple[str, bytes]]]:
-    """The benchmark's (item_id, text) rows in blocks of at most about `block_bytes`.
+def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[list[tuple[str | None, bytes]]]:
+    """The benchmark's (item_id, text) rows in blocks of about `block_bytes`.
 
-    Rows without an id or text are left out: they cannot be reported or have no words.
+    Rows without a text have no words and are left out.
     """
     items = benchmark.select(
         F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").cast("binary").alias("text")
-    ).dropna()
-    total = items.agg(F.coalesce(F.sum(F.length("text") + F.length("item_id")), F.lit(0))).first()[0]
+    ).dropna(subset="text")
+    total = items.agg(F.coalesce(F.sum(F.length("text") + F.length(F.coalesce("item_id", F.lit("")))), F.lit(0))).first()[0]
     blocks = -(-total // block_bytes)
     if blocks > 1:
         items = written(items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))), "benchmark")
@@ -148,7 +148,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, bloc
 
     Each benchmark block is searched for in all documents; with one block, the usual case,
     nothing is shuffled.  Null or empty texts have no words and no hits, an empty benchmark
-    gives no hits, and further columns of either table are ignored.  With several blocks,
+    gives no hits, and further columns of either table are ignored.  Passages of an item without
+    an id are covered like others, but name no item.  With several blocks,
     rows that share an id are reported as one document if their texts are equal too.
     """
     docs = id_and_text(docs)
