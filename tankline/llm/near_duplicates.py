@@ -181,8 +181,12 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The first document of each component, with all its columns; rows without an id stay."""
-    later = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+    """The first document of each component, with all its columns; rows without an id stay.
+
+    Where rows share an id, they go only if none of them is the first of its component.
+    """
+    grouped = near_duplicates(docs).groupBy("doc_id")
+    later = grouped.agg(F.every(F.col("doc_id") != F.col("component_id")).alias("later")).where("later").select("doc_id")
     return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tankline.llm import near_duplicates as nd
@@ -85,6 +86,12 @@ def test_documents_get_the_smallest_reachable_id(make_docs, odd_texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values())) and kept.columns == docs.columns
 
 
+def test_rows_that_share_an_id_leave_every_group_a_document(make_docs, odd_texts):
+    docs = make_docs([odd_texts[20], odd_texts[20], odd_texts[30]]).withColumn("doc_id", F.expr("if(doc_id = 2, 1, doc_id)"))
+    kept = nd.without_near_duplicates(docs).collect()
+    assert {r.text for r in kept} == {odd_texts[20], odd_texts[30]}
+
+
 def test_empty_table_and_wide_differences(spark, make_docs):
     assert nd.near_duplicates(make_docs(["x"]).where("false")).count() == 0
     with pytest.raises(ValueError):
