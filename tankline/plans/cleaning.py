@@ -213,12 +213,11 @@ def label_vocabulary(readings: DataFrame, uploads: DataFrame) -> DataFrame:
     valid = valid_lines(readings, uploads)
     raw = valid.withColumns({f"_raw_{lab}": F.col(lab) for lab in _SPEC.labels})
     clean = keep_latest(normalize_labels(raw))
-    per_target = [
-        clean.select(F.lit(lab).alias("target"), F.col(lab).alias("label"), F.col(f"_raw_{lab}").alias("_raw"))
+    targets = F.array(*[
+        F.struct(F.lit(lab).alias("target"), F.col(lab).alias("label"), F.col(f"_raw_{lab}").alias("_raw"))
         for lab in _SPEC.labels
-    ]
-    stacked = per_target[0].unionByName(per_target[1])
-    return stacked.groupBy("target", "label").agg(
+    ])
+    return clean.select(F.inline(targets)).groupBy("target", "label").agg(
         F.count(F.lit(1)).alias("readings"), F.countDistinct("_raw").alias("raw_spellings")
     )
 

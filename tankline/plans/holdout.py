@@ -24,6 +24,7 @@ from tankline.operators.ranking import dense_rank_values
 from tankline.operators.split import DEFAULT_TEST_RATIO, time_split
 from tankline.plans import sqlparts
 from tankline.plans.pipeline import clean_readings, ml_table, ml_table_from_clean, series_from_lines
+from tankline.plans.storage import write_and_read
 from tankline.sources.landed import read_landed, read_table
 from tankline.spec import DEFAULT_SPEC
 
@@ -244,7 +245,11 @@ FROM scored_classes GROUP BY target"""
 
 
 def majority_baseline(split: DataFrame) -> DataFrame:
-    """Accuracy and macro F1 of always answering each target's most frequent training class."""
+    """Accuracy and macro F1 of always answering each target's most frequent training class.
+
+    The labels and the split are written once: classes, accuracy and F1 all read them.
+    """
+    split = write_and_read(split.sparkSession, split.select(_SPEC.key, _SPEC.time, *_SPEC.labels, "is_train"), "split_labels")
     counts = class_counts(split).where(F.col("train_rows") > 0)
     majority = rank_first(counts, "target", [F.col("train_rows").desc(), F.col("class")]).select(
         "target", F.col("class").alias("majority_class")
@@ -305,7 +310,7 @@ def tank_coverage(readings: DataFrame, uploads: DataFrame, tanks: DataFrame, tes
     raw = readings.select(null_missing(key).alias(key)).where(F.col(key).isNotNull())
     raw_counts = raw.groupBy(key).agg(F.count(F.lit(1)).alias("raw_lines"))
     # Written once to the checkpoint folder: buckets and ML rows are derived from it.
-    clean = clean_readings(readings, uploads).checkpoint(eager=True)
+    clean = clean_readings(readings, uploads).drop("note").checkpoint(eager=True)
     clean_counts = clean.groupBy(key).agg(
         F.count(F.lit(1)).alias("clean_readings"), F.min(_SPEC.time).alias("first_reading"),
         F.max(_SPEC.time).alias("last_reading"),

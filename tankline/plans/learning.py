@@ -197,9 +197,14 @@ def train_all_targets_from_tables(spark: SparkSession, base_dir: str) -> DataFra
     return train_all(spark, base_dir)
 
 
+def model_paths(spark: SparkSession, base_dir: str, model_root: str | None = None) -> dict[str, str]:
+    """Where both models for these tables are saved, whether or not they exist yet."""
+    return {label: _target_path(spark, base_dir, label, model_root) for _, label in TARGETS}
+
+
 def saved_models(spark: SparkSession, base_dir: str, model_root: str | None = None) -> dict[str, str]:
     """Paths of both saved models for these tables, training them first if absent."""
-    paths = {label: _target_path(spark, base_dir, label, model_root) for _, label in TARGETS}
+    paths = model_paths(spark, base_dir, model_root)
     if not all(saved_forest_exists(spark, p) for p in paths.values()):
         train_all(spark, base_dir, model_root)
     return paths
@@ -331,11 +336,6 @@ def evaluate_all(spark: SparkSession, base_dir: str, model_root: str | None = No
     return rows[0].unionByName(rows[1]).orderBy("_order").drop("_order")
 
 
-def evaluate_all_models_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    saved_models(spark, base_dir)
-    return evaluate_all(spark, base_dir)
-
-
 def saved_model_confusion(spark: SparkSession, split: DataFrame, paths: dict[str, str]) -> DataFrame:
     """Per found model, how many test rows of each class it assigns to each class."""
     out = spark.createDataFrame([], "target string, true_class string, predicted_class string, count long, true_rows long")
@@ -370,16 +370,16 @@ def require_models(spark: SparkSession, paths: dict[str, str]) -> None:
             raise FileNotFoundError(f"no saved model for {label} at {path}")
 
 
-def score_ml_table_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predictions of both saved models for every ML row, written as a table."""
-    paths = saved_models(spark, base_dir)
+def score_ml_table(spark: SparkSession, base_dir: str, model_root: str | None = None) -> DataFrame:
+    """Predictions of both saved models for every ML row, written as a table; a missing model is an error."""
+    paths = model_paths(spark, base_dir, model_root)
     require_models(spark, paths)
     return write_and_read(spark, score_ml(spark, written_split(spark, base_dir), paths), "predictions")
 
 
-def predict_current_status_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each tank's latest ML row scored by both saved models."""
-    paths = saved_models(spark, base_dir)
+def predict_current_status(spark: SparkSession, base_dir: str, model_root: str | None = None) -> DataFrame:
+    """Each tank's latest ML row scored by both saved models; a missing model is an error."""
+    paths = model_paths(spark, base_dir, model_root)
     require_models(spark, paths)
     split = written_split(spark, base_dir)
     latest = Window.partitionBy(_SPEC.key).orderBy(F.col(_SPEC.time).desc())

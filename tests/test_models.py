@@ -10,7 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tankline.plans.holdout import majority_baseline
-from tankline.plans.learning import evaluate_all, evaluate_saved, score_rows, train_all, train_target, written_split
+from tankline.plans.learning import (
+    evaluate_all,
+    evaluate_saved,
+    predict_current_status,
+    score_ml_table,
+    score_rows,
+    train_all,
+    train_target,
+    written_split,
+)
 from tankline.plans.model import ForestSettings, fit_forest, load_forest, predict, save_forest
 
 SMALL = ForestSettings(num_trees=20, max_depth=8)
@@ -67,6 +76,15 @@ def test_missing_model_is_reported(spark, sf001):
     assert rows[1].accuracy is None and rows[0].test_rows > 0
 
 
+def test_scoring_names_a_missing_model(trained, spark, sf001):
+    with pytest.raises(FileNotFoundError, match="water_status_label"):
+        score_ml_table(spark, sf001, tempfile.mkdtemp(prefix="no-model-"))
+    scored = score_ml_table(spark, sf001, trained[0])
+    latest = predict_current_status(spark, sf001, trained[0])
+    assert scored.where("water_status_pred is null or algae_pred is null").count() == 0
+    assert latest.count() == scored.select("tank_id").distinct().count()
+
+
 def _tiny_split(spark, train_labels, test_labels):
     rows = []
     for i, lab in enumerate(train_labels + test_labels):
