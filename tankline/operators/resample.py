@@ -22,6 +22,7 @@ residue of all times modulo the width), never by ordering raw readings per key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -143,6 +144,17 @@ def bucket_stats(
     )
 
 
+def regular_series(width: timedelta | int = DEFAULT_WIDTH, over: Callable[[Column], Column] = lambda total: total) -> Column:
+    """Whether the readings behind all buckets of a series are exactly one width apart.
+
+    An aggregate over the columns of `bucket_stats`; `over` may turn its parts into windows.
+    """
+    n = over(F.sum("readings"))
+    span = over(F.max("_last_us")) - over(F.min("_first_us"))
+    same_residue = over(F.min("_res_lo")) == over(F.max("_res_hi"))
+    return (n >= 3) & (span == (n - 1) * F.lit(width_micros(width))) & same_residue
+
+
 def label_buckets(
     stats: DataFrame,
     width: timedelta | int = DEFAULT_WIDTH,
@@ -156,14 +168,12 @@ def label_buckets(
     Adds `is_regular` and `_asof` (labels as of the bucket start); the labels
     themselves are written to the label columns.  Buckets without a label keep nulls.
     With `stamp_day` a regular series must also have its readings on the stamps' days.
+    If `stats` holds only part of each series, it brings `is_regular` along.
     """
-    w_us = width_micros(width)
     ordered = Window.partitionBy(spec.key).orderBy(bucket_col)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n = F.sum("readings").over(whole)
-    span = F.max("_last_us").over(whole) - F.min("_first_us").over(whole)
-    same_residue = F.min("_res_lo").over(whole) == F.max("_res_hi").over(whole)
-    is_regular = (n >= 3) & (span == (n - 1) * F.lit(w_us)) & same_residue
+    known = "is_regular" in stats.columns
+    is_regular = F.col("is_regular") if known else regular_series(width, lambda total: total.over(whole))
     if stamp_day:
         late = F.max(F.to_date(from_epoch_micros(F.col("_last_us"))) != F.to_date(bucket_col)).over(whole)
         is_regular = is_regular & ~late

@@ -22,6 +22,7 @@ from tankline.operators.metrics import (
 )
 from tankline.operators.ranking import dense_rank_values
 from tankline.operators.split import DEFAULT_TEST_RATIO, time_split
+from tankline.operators.validate import valid_lines
 from tankline.plans import sqlparts
 from tankline.plans.pipeline import clean_readings, ml_table, ml_table_from_clean, series_from_lines
 from tankline.plans.storage import write_and_read
@@ -363,13 +364,12 @@ FROM ids i"""
 def approx_distinct_tanks(readings: DataFrame, uploads: DataFrame) -> DataFrame:
     """HyperLogLog estimates of the distinct tanks reporting clean readings and reaching the ML table.
 
-    Each estimate is capped by the number of rows it counted, so it never exceeds it.
+    A tank reports clean readings if it has a valid line, so copies of a reading need not be
+    removed.  Each estimate is capped by the number of rows it counted.
     """
-    rsd = 0.01
-    clean = clean_readings(readings, uploads).agg(
-        F.approx_count_distinct(_SPEC.key, rsd).alias("e"), F.count(F.lit(1)).alias("n")
-    )
-    ml = ml_table(readings, uploads).agg(F.approx_count_distinct(_SPEC.key, rsd).alias("e"), F.count(F.lit(1)).alias("n"))
+    estimate = F.approx_count_distinct(_SPEC.key, 0.01).alias("e"), F.count(F.lit(1)).alias("n")
+    clean = valid_lines(readings, uploads).agg(*estimate)
+    ml = ml_table(readings, uploads).agg(*estimate)
     # Two one-row aggregates side by side.
     one = F.lit(1).alias("_one")
     both = clean.select(one, "*").join(ml.select(one, F.col("e").alias("e_ml"), F.col("n").alias("n_ml")), "_one")

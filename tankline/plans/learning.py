@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tankline.operators.metrics import accuracy_table, confusion_table, macro_f1_table, pair_counts, per_class, report_table
+from tankline.operators.ranking import dense_rank_values
 from tankline.operators.split import DEFAULT_TEST_RATIO, time_split
 from tankline.plans.model import (
     FittedForest,
@@ -336,6 +337,81 @@ def evaluate_all(spark: SparkSession, base_dir: str, model_root: str | None = No
     return rows[0].unionByName(rows[1]).orderBy("_order").drop("_order")
 
 
+def _macro_f1(ev: Evaluation) -> float | None:
+    """The score rounded to 12 places, since the last bits of an average depend on its order."""
+    row = ev.macro_f1.first()
+    return None if row is None else round(row["macro_f1"], 12)
+
+
+def retrain_and_promote(
+    spark: SparkSession, base_dir: str, model_root: str | None = None, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Retrain both classifiers and replace a saved one only if the new one scores better.
+
+    Both are scored on the hold-out of the current tables.  A tie keeps the saved model with
+    its metadata, and so does an empty hold-out; without a saved model the new one is saved.
+    """
+    split = written_split(spark, base_dir)
+    test = split.where(~F.col("is_train"))
+    test_rows = test.count()
+
+    def one(label: str) -> tuple:
+        path = _target_path(spark, base_dir, label, model_root)
+        fitted = fit_forest(split.where(F.col("is_train")), label, settings)
+        ev, found = evaluate(score_rows(fitted, test)), saved_forest_exists(spark, path)
+        new, saved = _macro_f1(ev), _macro_f1(evaluate_saved(spark, split, path, label)) if found else None
+        promoted = not found or (new is not None and saved is not None and new > saved)
+        if promoted:
+            save_forest(fitted, _metadata(spark, split, fitted, ev, DEFAULT_TEST_RATIO, BUCKET_MINUTES), path)
+        return label, test_rows, new, saved, promoted
+
+    with ThreadPoolExecutor(max_workers=len(TARGETS)) as pool:
+        rows = list(pool.map(one, [label for _, label in TARGETS]))
+    columns = "target string, test_rows long, new_macro_f1 double, saved_macro_f1 double, promoted boolean"
+    return spark.createDataFrame(rows, columns)
+
+
+def retrain_and_promote_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return retrain_and_promote(spark, base_dir)
+
+
+def cross_tank_evaluation(ml: DataFrame, folds: int = 3, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """How well forests classify tanks that they never saw: one row per target and fold.
+
+    Tanks are dealt to the folds in the order of their ids.  Each fold's rows are predicted by
+    a forest fitted to all rows of the others; a fold without training or test rows has no
+    scores.  `ml` is read several times, so it should be a written table.
+    """
+    spark = ml.sparkSession
+    ranks = dense_rank_values(ml, _SPEC.key)
+    dealt = ranks.select(_SPEC.key, F.pmod(F.col("rank") - 1, F.lit(folds)).cast("int").alias("fold"))
+    rows = write_and_read(spark, ml.join(dealt, _SPEC.key), "tank_folds")
+    sizes = dealt.join(rows.groupBy(_SPEC.key).agg(F.count(F.lit(1)).alias("n")), _SPEC.key)
+    held = {r["fold"]: (r["tanks"], r["rows"]) for r in sizes.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("tanks"), F.sum("n").alias("rows")).collect()}
+    all_tanks, all_rows = (sum(size[i] for size in held.values()) for i in (0, 1))
+
+    def one(case: tuple[str, int]) -> tuple:
+        label, fold = case
+        tanks, test_rows = held.get(fold, (0, 0))
+        accuracy = macro_f1 = None
+        if test_rows and all_rows > test_rows:
+            fitted = fit_forest(rows.where(F.col("fold") != fold), label, settings)
+            ev = evaluate(score_rows(fitted, rows.where(F.col("fold") == fold)).checkpoint())
+            accuracy, macro_f1 = ev.accuracy.first()["accuracy"], ev.macro_f1.first()["macro_f1"]
+        return label, fold, all_tanks - tanks, tanks, all_rows - test_rows, test_rows, accuracy, macro_f1
+
+    with ThreadPoolExecutor(max_workers=len(TARGETS)) as pool:
+        found = list(pool.map(one, [(label, fold) for fold in range(folds) for _, label in TARGETS]))
+    columns = "target string, fold int, train_tanks long, test_tanks long, train_rows long, test_rows long"
+    return spark.createDataFrame(found, f"{columns}, accuracy double, macro_f1 double")
+
+
+def cross_tank_evaluation_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = read_landed(spark, base_dir)
+    return cross_tank_evaluation(write_and_read(spark, ml_table(t.readings, t.uploads), "ml_table"))
+
+
 def saved_model_confusion(spark: SparkSession, split: DataFrame, paths: dict[str, str]) -> DataFrame:
     """Per found model, how many test rows of each class it assigns to each class."""
     out = spark.createDataFrame([], "target string, true_class string, predicted_class string, count long, true_rows long")

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tankline.plans.holdout import majority_baseline
 from tankline.plans.learning import (
+    cross_tank_evaluation,
     evaluate_all,
     evaluate_saved,
     predict_current_status,
+    retrain_and_promote,
     score_ml_table,
     score_rows,
     train_all,
@@ -140,3 +142,31 @@ def test_new_tables_under_one_path_are_fitted_anew(spark, sf001, tmp_path):
         t.readings.where(condition).write.mode("overwrite").parquet(str(tmp_path / "tank_readings.parquet"))
         rows.append({r.target: r.train_rows for r in forest_fit_from_tables(spark, str(tmp_path), few).collect()})
     assert all(0 < rows[0][target] < rows[1][target] for target in rows[1])
+
+
+def test_a_new_model_replaces_only_a_worse_one(spark, sf001):
+    root = tempfile.mkdtemp(prefix="promote-")
+    poor, good = ForestSettings(num_trees=1, max_depth=1), SMALL
+    first = retrain_and_promote(spark, sf001, root, poor).collect()
+    assert all(r.promoted and r.saved_macro_f1 is None and r.test_rows > 0 for r in first)
+    better = {r.target: r for r in retrain_and_promote(spark, sf001, root, good).collect()}
+    assert all(r.promoted and r.new_macro_f1 > r.saved_macro_f1 for r in better.values())
+    tie = retrain_and_promote(spark, sf001, root, good).collect()
+    assert all(not r.promoted and r.new_macro_f1 == r.saved_macro_f1 == better[r.target].new_macro_f1 for r in tie)
+    worse = retrain_and_promote(spark, sf001, root, poor).collect()
+    assert not any(r.promoted for r in worse)
+    assert load_forest(spark, posixpath.join(root, "water_status"))[0].model.getNumTrees == SMALL.num_trees
+
+
+def test_every_tank_is_predicted_by_forests_that_never_saw_it(spark, sf001):
+    ml = written_split(spark, sf001)
+    tanks = sorted(r.tank_id for r in ml.select("tank_id").distinct().collect())
+    rows = cross_tank_evaluation(ml, settings=ForestSettings(num_trees=5, max_depth=5)).collect()
+    assert sorted((r.target, r.fold) for r in rows) == [(t, f) for t in ("algae_label", "water_status_label") for f in range(3)]
+    for r in rows:
+        own = tanks[r.fold :: 3]
+        assert (r.test_tanks, r.train_tanks) == (len(own), len(tanks) - len(own))
+        assert r.test_rows == ml.where(F.col("tank_id").isin(own)).count() and r.train_rows == ml.count() - r.test_rows
+        assert 0 < r.accuracy <= 1 and 0 < r.macro_f1 <= 1
+    alone = cross_tank_evaluation(ml.where(F.col("tank_id") == tanks[0]), settings=SMALL).collect()
+    assert len(alone) == 6 and all(r.accuracy is None and r.macro_f1 is None for r in alone)
