@@ -50,12 +50,17 @@ def add_trailing_features(series: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) ->
     return series.withColumns(exprs)
 
 
-def drop_warmup(features: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
-    """Rows whose features and labels are all present: the rows a model learns from."""
+def is_learnable(spec: SeriesSpec = DEFAULT_SPEC) -> Column:
+    """Whether a row's features and labels are all present."""
     cond = F.lit(True)
     for c in (*spec.feature_columns, *spec.labels):
         cond = cond & F.col(c).isNotNull()
-    return features.where(cond)
+    return cond
+
+
+def drop_warmup(features: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Rows whose features and labels are all present: the rows a model learns from."""
+    return features.where(is_learnable(spec))
 
 
 def feature_vector(ml: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, name: str = "features") -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankline.spec import DEFAULT_SPEC, SeriesSpec
@@ -21,13 +21,17 @@ def train_share(test_ratio: float) -> float:
     return 1.0 - float(test_ratio)
 
 
+def train_rows(rows: Column, test_ratio: float = DEFAULT_TEST_RATIO) -> Column:
+    """How many of a key's `rows` train: `max(floor(n * (1 - r)), 1)`."""
+    return F.greatest(F.floor(rows * F.lit(train_share(test_ratio))), F.lit(1))
+
+
 def time_split(ml: DataFrame, test_ratio: float = DEFAULT_TEST_RATIO, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Add `row_in_tank`, `rows_in_tank` and `is_train`.
 
     The earliest `max(floor(n * (1 - r)), 1)` rows of each key train; the rest test.
     A one-row key is all training.
     """
-    share = train_share(test_ratio)
     ordered = Window.partitionBy(spec.key).orderBy(spec.time)
     whole = Window.partitionBy(spec.key)
     df = ml.withColumns(
@@ -36,5 +40,4 @@ def time_split(ml: DataFrame, test_ratio: float = DEFAULT_TEST_RATIO, spec: Seri
             "rows_in_tank": F.count(F.lit(1)).over(whole),
         }
     )
-    cut = F.greatest(F.floor(F.col("rows_in_tank") * F.lit(share)), F.lit(1))
-    return df.withColumn("is_train", F.col("row_in_tank") <= cut)
+    return df.withColumn("is_train", F.col("row_in_tank") <= train_rows(F.col("rows_in_tank"), test_ratio))

@@ -89,14 +89,6 @@ def valid_lines(readings: DataFrame, uploads: DataFrame, spec: SeriesSpec = DEFA
     return assess_lines(readings, uploads, spec).where(F.col("reason").isNull()).drop("reason")
 
 
-def accepted_valid(lines: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
-    """Typed lines (already restricted to accepted files) whose required values are valid."""
-    cond = F.col(spec.time).isNotNull() & F.col(spec.key).isNotNull()
-    for c in (*spec.sensors, *spec.labels):
-        cond = cond & F.col(c).isNotNull()
-    return lines.where(cond)
-
-
 def normalize_labels(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Both labels stripped of surrounding Unicode white space and upper-cased."""
     return df.withColumns({lab: normalize_label(lab) for lab in spec.labels})

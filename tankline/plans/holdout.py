@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tankline.functions.text import null_missing
+from tankline.operators.features import add_trailing_features, is_learnable
 from tankline.operators.metrics import (
     accuracy_table,
     confusion_table,
@@ -21,10 +22,10 @@ from tankline.operators.metrics import (
     report_table,
 )
 from tankline.operators.ranking import dense_rank_values
-from tankline.operators.split import DEFAULT_TEST_RATIO, time_split
+from tankline.operators.split import DEFAULT_TEST_RATIO, time_split, train_rows
 from tankline.operators.validate import valid_lines
 from tankline.plans import sqlparts
-from tankline.plans.pipeline import clean_readings, ml_table, ml_table_from_clean, series_from_lines
+from tankline.plans.pipeline import clean_readings, ml_table, series_from_lines
 from tankline.plans.storage import write_and_read
 from tankline.sources.landed import read_landed, read_table
 from tankline.spec import DEFAULT_SPEC
@@ -310,23 +311,22 @@ def tank_coverage(readings: DataFrame, uploads: DataFrame, tanks: DataFrame, tes
     key = _SPEC.key
     raw = readings.select(null_missing(key).alias(key)).where(F.col(key).isNotNull())
     raw_counts = raw.groupBy(key).agg(F.count(F.lit(1)).alias("raw_lines"))
-    # Written once to the checkpoint folder: buckets and ML rows are derived from it.
+    # Written once to the checkpoint folder: both the readings and the buckets are counted from it.
     clean = clean_readings(readings, uploads).drop("note").checkpoint(eager=True)
     clean_counts = clean.groupBy(key).agg(
         F.count(F.lit(1)).alias("clean_readings"), F.min(_SPEC.time).alias("first_reading"),
         F.max(_SPEC.time).alias("last_reading"),
     )
-    bucket_counts = series_from_lines(clean).groupBy(key).agg(F.count(F.lit(1)).alias("buckets"))
-    split = time_split(ml_table_from_clean(clean), test_ratio)
-    ml_counts = split.groupBy(key).agg(
-        F.count(F.lit(1)).alias("ml_rows"), F.count_if(~F.col("is_train")).alias("test_rows")
+    ml_rows = F.count_if(is_learnable())
+    series_counts = add_trailing_features(series_from_lines(clean)).groupBy(key).agg(
+        F.count(F.lit(1)).alias("buckets"), ml_rows.alias("ml_rows"),
+        F.when(ml_rows > 0, ml_rows - train_rows(ml_rows, test_ratio)).alias("test_rows"),
     )
     registry = tanks.select(key).distinct().withColumn("registered", F.lit(True))
     out = (
         registry.join(raw_counts, key, "full")
         .join(clean_counts, key, "left")
-        .join(bucket_counts, key, "left")
-        .join(ml_counts, key, "left")
+        .join(series_counts, key, "left")
     )
     zero = F.lit(0).cast("long")
     return out.select(

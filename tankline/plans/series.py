@@ -97,14 +97,6 @@ RESAMPLE_SERIES_SQL = f"""WITH {sqlparts.series_ctes()}
 SELECT * FROM series"""
 
 
-def append_series(*groups: DataFrame) -> DataFrame:
-    """Append separately resampled groups, keeping every row (UNION ALL by name)."""
-    out = groups[0]
-    for g in groups[1:]:
-        out = out.unionByName(g)
-    return out
-
-
 def union_series_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Resampled series with each tank's registry site attached.
 
