@@ -15,12 +15,13 @@ from itertools import accumulate, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from xxhash import xxh64_digest
 
 from tankline.llm.components import connected_components
-from tankline.llm.tables import id_and_text, read_table, text_bytes, written
+from tankline.llm.tables import ROW_KEY, id_and_text, read_table, text_bytes, with_row_keys, written
 
 #: Words in a shingle, and bits in which linked fingerprints may differ.
 SHINGLE_WORDS = 3
@@ -46,16 +47,18 @@ def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> bytes:
     return np.packbits(2 * bits.sum(axis=0) > len(bits)).tobytes()
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """`doc_id` and `fingerprint` (its 64 bits as a long) of every document."""
+def fingerprints(texts: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
+    """`texts` with `fingerprint` (its 64 bits as a long) in place of the string column `text`."""
+    kept = [f for f in texts.schema.fields if f.name != "text"]
+    schema = T.StructType([*kept, T.StructField("fingerprint", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = b"".join(fingerprint(text, words) for text in text_bytes(batch.column("text")))
             values = np.frombuffer(found, ">i8").astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values)], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(values)], names=schema.names)
 
-    return id_and_text(docs).mapInArrow(run, "doc_id long, fingerprint long")
+    return texts.mapInArrow(run, schema)
 
 
 #: Flips that lead from a half with a given syndrome to the anchors within two bits.
@@ -159,6 +162,16 @@ def fingerprint_links(distinct: DataFrame, most_bits: int = MOST_BITS) -> DataFr
     return near.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare(most_bits), "a long, b long")
 
 
+def _rooted(prints: DataFrame, order: Column, most_bits: int = MOST_BITS) -> DataFrame:
+    """Every different `fingerprint` with the `root` of its component and its rows' `first` value of `order`."""
+    distinct = prints.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    roots = connected_components(fingerprint_links(distinct, most_bits))
+    rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+    return written(rooted, "roots")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """`doc_id`, `fingerprint` and `component_id` of every document.
 
@@ -167,27 +180,24 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int
     fingerprint zero and are linked like any other.  Rows with a null id take part without
     naming a component, repeated rows are kept, and further columns are ignored.
     """
-    prints = written(fingerprints(docs, words), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(fingerprint_links(distinct, most_bits))
-    rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    rooted = written(rooted, "roots")
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    prints = written(fingerprints(id_and_text(docs), words), "fingerprints")
+    rooted = _rooted(prints, F.col("doc_id"), most_bits)
+    named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     return prints.join(rooted.join(named, "root").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id"
     )
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The first document of each component, with all its columns; rows without an id stay.
+    """One row of each component, with all its columns: the one with the smallest id.
 
-    Where rows share an id, they go only if none of them is the first of its component.
+    Rows without an id come last, and of rows that share an id any one may stay.
     """
-    grouped = near_duplicates(docs).groupBy("doc_id")
-    later = grouped.agg(F.every(F.col("doc_id") != F.col("component_id")).alias("later")).where("later").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs, "keyed-documents")
+    prints = written(fingerprints(id_and_text(keyed, ROW_KEY)), "fingerprints")
+    rooted = _rooted(prints, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW_KEY))
+    first = rooted.groupBy("root").agg(F.min("first").alias("first")).select(f"first.{ROW_KEY}")
+    return keyed.join(first, ROW_KEY, "left_semi").select(docs.columns)
 
 
 def document_fingerprints_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

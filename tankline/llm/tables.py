@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from tankline.session import run_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: Tells rows apart where ids are null or repeated.
+ROW_KEY = "_row_key"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only `doc_id` (long) and `text` (string, null read as empty), whatever else `docs` holds."""
+def id_and_text(docs: DataFrame, *others: str) -> DataFrame:
+    """Only `others`, `doc_id` (long) and `text` (string, null read as empty), whatever else `docs` holds."""
     return docs.select(
+        *others,
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
@@ -32,6 +35,14 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame, job: str) -> DataFrame:
+    """`docs` as a written table with a key of its own, ROW_KEY, in every row.
+
+    The keys depend on how the rows are dealt out, so only the written table has them for good.
+    """
+    return written(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), job)
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of every text of an Arrow column."""
     return column.cast(pa.binary()).to_pylist()

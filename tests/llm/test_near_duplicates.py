@@ -92,6 +92,15 @@ def test_rows_that_share_an_id_leave_every_group_a_document(make_docs, odd_texts
     assert {r.text for r in kept} == {odd_texts[20], odd_texts[30]}
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(make_docs, odd_texts):
+    a, b, c = odd_texts[5], odd_texts[20], odd_texts[30]
+    docs = make_docs([a, a, a, b, b, b, c, c])
+    # Copies of `a` share an id, those of `b` have none, and one copy of `c` has one.
+    docs = docs.withColumn("doc_id", F.expr("case when doc_id < 3 then 7 when doc_id = 7 then 9 end"))
+    kept = nd.without_near_duplicates(docs.unionByName(docs)).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(a, 7), (b, None), (c, 9)])
+
+
 def test_empty_table_and_wide_differences(spark, make_docs):
     assert nd.near_duplicates(make_docs(["x"]).where("false")).count() == 0
     with pytest.raises(ValueError):
