@@ -3,9 +3,10 @@
 Two fixed rules reject texts that are too short or mostly repetition.  For all others four
 ratios are compared with thresholds learnt from quantile sketches: one sketch per language
 and source, merged into one per language and one overall.  A group with few documents uses
-the thresholds of the next larger one.  A ratio is too high when it lies far above the upper
-quartile of its group, measured in spreads between the quartiles, so a group without outliers
-loses nothing.
+the thresholds of the next larger one.  A ratio is too high when it lies far above the median
+of its group, measured in spreads, so a group without outliers loses nothing.  The spread is
+taken from below the median, as twice the distance to the lower quartile: high ratios move
+neither, however high they are, until they make up half of the group.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50
 #: Documents that a group needs for thresholds of its own.
 LEAST_DOCUMENTS = 500
-#: Spreads above the upper quartile at which a ratio is too high.
-SPREADS = 6.0
+#: Spreads above the median at which a ratio is too high.
+SPREADS = 6.5
 #: Each ratio with the least spread that is assumed, so that groups of equals tolerate some variety.
 RATIOS = {"symbols": 0.003, "repeated": 0.06, "duplicate_lines": 0.01, "word_length": 0.4}
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -83,8 +84,8 @@ def _limits(sketches: DataFrame, keys: list[str], suffix: str) -> DataFrame:
     """The highest accepted value of each ratio in each group that has enough documents."""
 
     def limit(ratio: str) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(ratio, F.lit(q)) for q in (0.25, 0.75))
-        return (high + SPREADS * F.greatest(high - low, F.lit(RATIOS[ratio]))).alias(f"{ratio}_{suffix}")
+        low, median = (F.kll_sketch_get_quantile_double(ratio, F.lit(q)) for q in (0.25, 0.5))
+        return (median + SPREADS * F.greatest(2 * (median - low), F.lit(RATIOS[ratio]))).alias(f"{ratio}_{suffix}")
 
     large = sketches.where(F.col("n") >= LEAST_DOCUMENTS) if keys else sketches.where("n > 0")
     return large.select(*(F.col(k).alias(f"{k}_{suffix}") for k in keys), *map(limit, RATIOS))
