@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pandas as pd
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tankline.llm.tables import id_and_text, read_table, text_bytes, written
+from tankline.llm.tables import ROW_KEY, id_and_text, read_table, text_bytes, with_row_keys, written
 
 #: Consecutive words that count as a leak.
 WINDOW = 10
@@ -105,6 +106,9 @@ HITS = T.StructType([
 
 
 def _search_block(docs: DataFrame, items: list[tuple[str | None, bytes]], window: int) -> DataFrame:
+    """The HITS of every row, after its columns other than `doc_id` and `text`."""
+    kept = [f for f in docs.schema.fields if f.name not in ("doc_id", "text")]
+    schema = T.StructType([*kept, *HITS])
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,12 +122,12 @@ def _search_block(docs: DataFrame, items: list[tuple[str | None, bytes]], window
                 spans.append([list(s) for s in hits])
                 found.append(sorted(held))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()),
+                [*(batch.column(f.name) for f in kept), batch.column("doc_id"), pa.array(counts, pa.int64()),
                  pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(found, pa.list_(pa.string()))],
-                names=HITS.fieldNames(),
+                names=schema.fieldNames(),
             )
 
-    return docs.mapInArrow(search, HITS)
+    return docs.mapInArrow(search, schema)
 
 
 def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[list[tuple[str | None, bytes]]]:
@@ -144,28 +148,28 @@ def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> It
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row per document: `doc_id`, `n_words`, the covered word `spans` and the `items` found.
+    """For every row of `docs` its `doc_id`, `n_words`, the covered word `spans` and the `items` found.
 
     Each benchmark block is searched for in all documents; with one block, the usual case,
-    nothing is shuffled.  Null or empty texts have no words and no hits, an empty benchmark
-    gives no hits, and further columns of either table are ignored.  Passages of an item without
-    an id are covered like others, but name no item.  With several blocks,
-    rows that share an id are reported as one document if their texts are equal too.
+    nothing is shuffled.  With several, the documents are written once with a key in every row,
+    by which the blocks' hits are put together.  Null or empty texts have no words and no hits,
+    an empty benchmark gives no hits, and further columns of either table are ignored.  Passages
+    of an item without an id are covered like others, but name no item.
     """
     docs = id_and_text(docs)
-    found = [_search_block(docs, block, window) for block in benchmark_blocks(benchmark, block_bytes)]
-    if not found:
-        return _search_block(docs, [], window)
-    if len(found) == 1:
-        return found[0]
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
+    blocks = benchmark_blocks(benchmark, block_bytes)
+    first, second = next(blocks, []), next(blocks, None)
+    if second is None:
+        return _search_block(docs, first, window)
+    docs = with_row_keys(docs, "keyed-documents")
+    every = _search_block(docs, first, window)
+    for block in chain([second], blocks):
+        every = every.unionByName(_search_block(docs, block, window))
     merge = F.udf(lambda spans: [list(s) for s in merged(map(tuple, spans))], HITS["spans"].dataType)
-    return every.groupBy("doc_id", "n_words").agg(
+    return every.groupBy(ROW_KEY, "doc_id", "n_words").agg(
         merge(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    )
+    ).drop(ROW_KEY)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
