@@ -45,6 +45,11 @@ def test_evidence_is_combined(spark, labelled):
     assert all(0 < r.probability <= 1 for r in found)
 
 
+def test_text_after_a_bare_angle_bracket_counts():
+    html = b"<!DOCTYPE html><?x y?><P class='q'>a < b, <3 und</P > nicht<br/> <!-- no > --> mit <a href"
+    assert li.page_text(html).split() == b"a < b, <3 und nicht mit".split()
+
+
 def test_empty_tables(spark, labelled):
     pages = spark.createDataFrame([(1, "http://a.b", "x")], "page_id long, url string, html string")
     assert li.page_languages(pages.where("false"), labelled).count() == 0
