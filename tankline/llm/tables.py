@@ -8,11 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tankline.operators.sizing import DEFAULT_BROADCAST_ROWS
 from tankline.session import run_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 #: Tells rows apart where ids are null or repeated.
 ROW_KEY = "_row_key"
+#: Tasks over which rows with the same key are dealt in a shuffled join.
+SHARES = 16
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,3 +49,18 @@ def with_row_keys(docs: DataFrame, job: str) -> DataFrame:
 def text_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of every text of an Arrow column."""
     return column.cast(pa.binary()).to_pylist()
+
+
+def join_spread(
+    rows: DataFrame, small: DataFrame, key: str, by: str, how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """`rows` joined with the written table `small`, which has each value of `key` once.
+
+    Any number of rows may share a key: `small` is broadcast up to `max_rows` rows, and above
+    that repeated for each of SHARES shares into which the column `by` deals the rows.
+    """
+    if small.count() <= max_rows:
+        return rows.join(F.broadcast(small), key, how)
+    share = F.pmod(F.xxhash64(by), F.lit(SHARES))
+    shared = small.withColumn("_share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))))
+    return rows.withColumn("_share", share).join(shared, [key, "_share"], how).drop("_share")
