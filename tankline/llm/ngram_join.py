@@ -27,14 +27,15 @@ from xxhash import xxh64_digest, xxh64_intdigest
 
 from tankline.llm.components import connected_components
 from tankline.llm.tables import id_and_text, join_spread, read_table, text_bytes, written
+from tankline.operators.sizing import checked_side
 
 #: Words in a shingle, and the least similarity of linked documents in percent.
 SHINGLE_WORDS = 4
 LEAST_PERCENT = 85
 #: Shingles whose inverted lists a worker holds at once.
 BLOCK_SHINGLES = 1 << 20
-#: Cost of a step in a merge against one in a binary search, which sets how many lists are long.
-MERGE_COST = 0.01
+#: Weight of the longest list's length in the number of lists that are merged, not searched.
+MERGE_WEIGHT = 0.001
 
 
 def shingles(text: bytes, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -60,8 +61,13 @@ def least_overlap(size: int, percent: int) -> int:
 
 
 def least_counted(size: int, percent: int) -> int:
-    """Elements that a set of `size` would have to share among the smallest of a set of equal size."""
-    return (size - least_overlap(size, percent)) // 2 + 1
+    """Elements that linked sets, the smaller of this `size`, share among their smallest.
+
+    Any number up to the elements they may differ by would do.  A higher one leaves fewer sets
+    to compare but more elements to count.
+    """
+    spare = size - least_overlap(size, percent) + 1
+    return min(spare, 8 + spare // 4)
 
 
 def smallest(elements: np.ndarray, percent: int) -> np.ndarray:
@@ -104,28 +110,21 @@ def _meetings(sets: DataFrame, percent: int) -> DataFrame:
     found = counted.join(elements.where("place <> last").drop("last"), "element")
     # Copies of a set have the same elements, so a row here is never longer than one document.
     by_set = found.groupBy("node", "size").agg(F.array_sort(F.collect_set(F.struct("held", "element", "place"))).alias("e"))
-    partner = F.expr(f"(size * {percent} + 99) div 100")
-    needed = F.expr("(p - (p * {0} + 99) div 100) div 2 + 1".format(percent))
-    to_places = by_set.withColumn("p", partner).withColumn("needed", needed).where(F.size("e") >= F.col("needed"))
+    smallest_partner = F.expr(f"(size * {percent} + 99) div 100")
+    spare = F.expr(f"partner - (partner * {percent} + 99) div 100 + 1")
+    needed = F.least("spare", F.expr("8 + spare div 4"))
+    by_set = by_set.withColumn("partner", smallest_partner).withColumn("spare", spare).withColumn("needed", needed)
+    to_places = by_set.where(F.size("e") >= F.col("needed"))
     rarest = F.slice("e", 1, (F.size("e") - F.col("needed") + 1).cast("int"))
     places = F.explode(F.array_distinct(F.transform(rarest, lambda e: e["place"])))
     return to_places.select(places.alias("place"), "node", "size")
 
 
-def _texts_of(nodes: DataFrame, sets: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """The whole set, `elements`, of every node, from the text of one document that has it."""
-    wanted = sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("text_key").alias("text_key"))
+def _texts_of(nodes: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """The `text` of one document of every node; texts take less room than their sets."""
+    wanted = sets.groupBy("node").agg(F.min("text_key").alias("text_key")).join(nodes, "node", "left_semi")
     texts = join_spread(docs.withColumn("text_key", F.xxhash64("text")), written(wanted, "set-texts"), "text_key", "doc_id")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            elements = [shingles(text, words) for text in text_bytes(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), pa.array(elements, pa.list_(pa.int64()))], names=["node", "elements"]
-            )
-
-    once = texts.groupBy("node").agg(F.first("text").alias("text"))
-    return written(once.mapInArrow(run, "node long, elements array<long>"), "shingle-sets")
+    return written(texts.groupBy("node").agg(F.first("text").alias("text")), "texts")
 
 
 class InvertedLists:
@@ -151,7 +150,7 @@ class InvertedLists:
         if len(shared) < least:
             return []
         shared = shared[np.argsort(lengths[shared], kind="stable")]
-        n_long = min(int(least / (MERGE_COST * math.log2(lengths[shared[-1]]) + 1)), least - 1)
+        n_long = min(int(least / (MERGE_WEIGHT * math.log2(lengths[shared[-1]]) + 1)), least - 1)
         spans = list(zip(starts[shared].tolist(), ends[shared].tolist()))
         short, long = spans[: len(spans) - n_long], spans[len(spans) - n_long :]
         holders, found = self.holders, []
@@ -210,35 +209,28 @@ def links_in_block(places: np.ndarray, nodes: np.ndarray, sets: list[np.ndarray]
     return links
 
 
-def _link_blocks(placed: DataFrame, sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+def _link_blocks(placed: DataFrame, texts: DataFrame, words: int, percent: int, block_shingles: int) -> DataFrame:
     """Links `a`, `b` between the sets that `placed` (`place`, `node`) brings together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, nodes, sets, held = [], [], [], 0
-        for place, node, elements in _rows(batches):
-            if held >= block_shingles and place != places[-1]:
-                yield _link_batch(places, nodes, sets, percent)
-                places, nodes, sets, held = [], [], [], 0
-            places.append(place)
-            nodes.append(node)
-            sets.append(elements)
-            held += len(elements)
+        for batch in batches:
+            rows = zip(batch.column("place").to_pylist(), batch.column("node").to_pylist(), text_bytes(batch.column("text")))
+            for place, node, text in rows:
+                if held >= block_shingles and place != places[-1]:
+                    yield _link_batch(places, nodes, sets, percent)
+                    places, nodes, sets, held = [], [], [], 0
+                places.append(place)
+                nodes.append(node)
+                sets.append(shingles(text, words))
+                held += len(sets[-1])
         if places:
             yield _link_batch(places, nodes, sets, percent)
 
-    together = placed.join(sets, "node").select("place", "node", "elements")
+    together = texts.join(checked_side(placed), "node").select("place", "node", "text")
     return together.repartition("place").sortWithinPartitions("place").mapInArrow(run, "a long, b long")
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
-    for batch in batches:
-        elements = batch.column("elements")
-        offsets = elements.offsets.to_numpy()
-        flat = elements.flatten().to_numpy()
-        sets = np.split(flat, (offsets - offsets[0])[1:-1])
-        yield from zip(batch.column("place").to_pylist(), batch.column("node").to_pylist(), sets)
-
-
 def _link_batch(places: list[int], nodes: list[int], sets: list[np.ndarray], percent: int) -> pa.RecordBatch:
     links = links_in_block(np.array(places), np.array(nodes), sets, percent)
     ends = zip(*links) if links else repeat((), 2)
@@ -259,11 +251,11 @@ def similar_sets(sets: DataFrame, docs: DataFrame, words: int, percent: int, blo
     sizes = met.groupBy("place").agg(F.count("node").alias("n"), F.sum("size").alias("total"), F.min("node").alias("hub"))
     sizes = sizes.where("n > 1").selectExpr("place", "hub", f"{_blocks('total', block_shingles)} as blocks")
     met = written(met.join(sizes, "place"), "places")
-    whole = _texts_of(met.select("node").distinct(), sets, docs, words)
+    texts = _texts_of(met.select("node").distinct(), sets, docs)
     blocks = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     met = met.withColumn("block", F.explode(F.coalesce(blocks, F.array(own))))
-    links = written(_link_blocks(_at(met, "place", "block"), whole, percent, block_shingles), "similar-sets")
+    links = written(_link_blocks(_at(met, "place", "block"), texts, words, percent, block_shingles), "similar-sets")
     roots = connected_components(links)
     cut = met.where("blocks > 1")
     if cut.isEmpty():
@@ -278,7 +270,7 @@ def similar_sets(sets: DataFrame, docs: DataFrame, words: int, percent: int, blo
     every_block = apart.join(shares, "place").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
     every_block = every_block.withColumn("share", F.pmod(F.xxhash64("place", "node"), F.col("shares")))
     both = [_at(rows, "place", "block", "share") for rows in (every_share, every_block)]
-    more = _link_blocks(both[0].unionByName(both[1]).distinct(), whole, percent, block_shingles)
+    more = _link_blocks(both[0].unionByName(both[1]).distinct(), texts, words, percent, block_shingles)
     return connected_components(links.unionByName(more))
 
 
