@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tankline.functions.parse import parse_sensor, parse_timestamp
 from tankline.functions.text import normalize_label, null_missing
@@ -33,18 +34,21 @@ RAW_PREFIX = "raw_"
 def typed_lines(readings: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, keep_raw: bool = False) -> DataFrame:
     """Raw lines with the time and sensors parsed and missing-value tokens nulled.
 
+    A time column that already holds timestamps is kept as it is.
+
     Columns: the arrival order, `upload_id`, `line_no`, the parsed time, key, sensors,
     labels (raw text, unnormalised) and the extra columns present in the input; with
     `keep_raw`, also the untouched required cells as `raw_<name>`.
     """
     extras = [c for c in spec.extras if c in readings.columns]
     raw = [F.col(c).alias(RAW_PREFIX + c) for c in spec.required] if keep_raw else []
+    is_text = isinstance(readings.schema[spec.time].dataType, StringType)
     return readings.select(
         *raw,
         F.col(spec.order),
         F.col("upload_id"),
         F.col("line_no"),
-        parse_timestamp(spec.time).alias(spec.time),
+        (parse_timestamp(spec.time) if is_text else F.col(spec.time)).alias(spec.time),
         null_missing(spec.key).alias(spec.key),
         *[parse_sensor(s).alias(s) for s in spec.sensors],
         *[null_missing(lab).alias(lab) for lab in spec.labels],
