@@ -24,8 +24,8 @@ from tankline.llm.tables import ROW_KEY, id_and_text, read_table, text_bytes, wi
 
 #: Consecutive words that count as a leak.
 WINDOW = 10
-#: Benchmark bytes that are searched for, and held by a worker, at a time.
-BLOCK_BYTES = 16_000_000
+#: Benchmark bytes that are searched for at a time; a worker's tables take some 90 times as much memory.
+BLOCK_BYTES = 2_000_000
 #: Lower-cases A-Z; every other ASCII character but a-z and 0-9 separates words.
 WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256)
@@ -172,12 +172,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, bloc
     ).drop(ROW_KEY)
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def without_leaks(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The documents that hold no benchmark window, with all their columns unchanged.
 
-    The text alone decides, so rows with a null or repeated id are judged one by one.
+    The text alone decides, so rows with a null or repeated id are judged one by one, and those
+    without a text stay.  With several benchmark blocks the remaining documents are written
+    after each, so that no worker holds more than one block.
     """
-    for items in benchmark_blocks(benchmark):
+    for number, items in enumerate(benchmark_blocks(benchmark, block_bytes)):
+        docs = written(docs, "remaining-documents") if number else docs
         docs = docs.where(~_holds_any(docs.sparkSession.sparkContext.broadcast(items), window)(F.col("text")))
     return docs
 

@@ -23,7 +23,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tankline.llm.tables import id_and_text, read_table, text_bytes, written
@@ -98,6 +98,12 @@ class Lexicon:
         out[-1] = 0
         return out
 
+    @property
+    def end_class(self) -> int:
+        """The class of the end token, which is also the context of a text's first words."""
+        number = self.words.get(END, self.own)
+        return number if number < self.own else self.own + group_of(END)
+
     @property
     def base(self) -> np.ndarray:
         """log10 of each frequent word's smoothed share of all tokens."""
@@ -116,10 +122,22 @@ class Lexicon:
         return shares / shares.sum()
 
 
+def most_frequent(vocabulary: DataFrame, words: int) -> DataFrame:
+    """The most frequent of all words, at most `words`; of equally frequent ones all or none.
+
+    How many words have each count, a far smaller table, tells the least count to keep, so
+    only words that are kept are ever brought together.
+    """
+    per_count = vocabulary.groupBy("n").agg(F.count("n").alias("held"))
+    held = F.sum("held").over(Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, 0))
+    least = per_count.withColumn("held", held).where(F.col("held") <= words).agg(F.min("n")).first()[0]
+    return vocabulary.where(F.col("n") >= least) if least is not None else vocabulary.where("false")
+
+
 def build_lexicon(vocabulary: DataFrame, own_classes: int, frequent_words: int) -> Lexicon:
     """Totals, frequent words and group masses of a table of word counts."""
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    frequent = vocabulary.orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
+    frequent = most_frequent(vocabulary, frequent_words).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     words = {w: i for i, w in enumerate(frequent.column("word").to_pylist())}
     counts = frequent.column("n").to_numpy().astype(float)
     mass = np.full(GROUPS, 0.5)
@@ -191,18 +209,22 @@ def train_model(docs: DataFrame, lexicon: Lexicon) -> LogBilinear:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, seen = shared.value, 0
-        classes, end = known.classes, known.words.get(END, 0)
+        classes, end = known.classes, known.end_class
         model = LogBilinear(known.class_shares())
         rng = np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                tokens = list(chain.from_iterable(map(tokens_of, text_bytes(batch.column("text").slice(at, 500)))))
+                texts = [tokens_of(text) for text in text_bytes(batch.column("text").slice(at, 500))]
+                tokens = list(chain.from_iterable(texts))
                 row = class_sequence(known, classes, tokens, known.numbers(tokens))
-                row = np.concatenate([[end, end], row])
-                for first in range(0, len(row) - 2, BATCH):
-                    part = row[first : first + BATCH + 2]
+                # Every text follows two end tokens, as in scoring: its predecessor's and one that is context only.
+                starts = np.cumsum([0, *map(len, texts[:-1])])
+                words = np.arange(len(tokens)) + np.repeat(np.arange(len(texts)), [len(t) for t in texts]) + 2
+                row = np.concatenate([[end], np.insert(row, starts, end)])
+                for first in range(0, len(words), BATCH):
+                    part = words[first : first + BATCH]
                     drawn = rng.choice(len(model.noise), NOISE, p=model.noise)
-                    model.train(part[:-2], part[1:-1], part[2:], drawn)
+                    model.train(row[part - 2], row[part - 1], row[part], drawn)
                 seen += len(tokens)
         weighted = {k: v * np.float64(seen) for k, v in model.parts.items()}
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((seen, weighted))], pa.binary())], names=["model"])
@@ -253,7 +275,7 @@ def _score_known(docs: DataFrame, lexicon: Lexicon, tables: ScoreTables) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, model = shared.value
-        classes, base, end = known.classes, known.base, known.words.get(END, 0)
+        classes, base, end = known.classes, known.base, known.end_class
         share = np.concatenate([np.zeros(known.own), np.log10(known.mass / known.group_mass)])
         row = TaskContext.get().partitionId() << 36
         for batch in batches:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from xxhash import xxh64_digest
 
 from tankline.llm.components import connected_components
-from tankline.llm.tables import ROW_KEY, id_and_text, read_table, text_bytes, with_row_keys, written
+from tankline.llm.tables import ROW_KEY, free_name, id_and_text, read_table, text_bytes, with_row_keys, written
 
 #: Words in a shingle, and bits in which linked fingerprints may differ.
 SHINGLE_WORDS = 3
@@ -193,11 +193,12 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows without an id come last, and of rows that share an id any one may stay.
     """
-    keyed = with_row_keys(docs, "keyed-documents")
-    prints = written(fingerprints(id_and_text(keyed, ROW_KEY)), "fingerprints")
+    key = free_name(docs, ROW_KEY)
+    keyed = with_row_keys(docs, "keyed-documents", key)
+    prints = written(fingerprints(id_and_text(keyed, F.col(key).alias(ROW_KEY))), "fingerprints")
     rooted = _rooted(prints, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW_KEY))
-    first = rooted.groupBy("root").agg(F.min("first").alias("first")).select(f"first.{ROW_KEY}")
-    return keyed.join(first, ROW_KEY, "left_semi").select(docs.columns)
+    first = rooted.groupBy("root").agg(F.min("first").alias("first")).select(F.col(f"first.{ROW_KEY}").alias(key))
+    return keyed.join(first, key, "left_semi").select(docs.columns)
 
 
 def document_fingerprints_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankline.llm.tables import read_table, written
+from tankline.llm.tables import free_name, read_table, written
 
 SPACES = " \t\n\x0b\f\r"
 #: Fewest words, and the largest share of words in repeated word triples, in percent.
@@ -150,8 +150,9 @@ def keep_good(docs: DataFrame) -> DataFrame:
     key = F.xxhash64("doc_id", "text", "lang", "source")
     rows = docs.select("text", "lang", "source", key.alias("_row_key"))
     counted = written(with_text_counts(rows, "_counts").drop("text"), "text-counts")
-    rejected = with_verdict(counted, "_counts", "_kept").where("not _kept").select("_row_key").distinct()
-    return docs.withColumn("_row_key", key).join(rejected, "_row_key", "left_anti").select(docs.columns)
+    name = free_name(docs, "_row_key")
+    rejected = with_verdict(counted, "_counts", "_kept").where("not _kept").select(F.col("_row_key").alias(name)).distinct()
+    return docs.withColumn(name, key).join(rejected, name, "left_anti").select(docs.columns)
 
 
 def document_quality_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

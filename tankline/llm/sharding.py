@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tankline.llm.ranking import with_slots
-from tankline.llm.tables import read_table
+from tankline.llm.tables import free_name, read_table
 
 #: Shards of the corpus: 3 regions of 2 racks with 4 shards each.
 CORPUS_SHARDS = (3, 2, 4)
@@ -98,8 +98,12 @@ def assign_shards(docs: DataFrame, tree: HashTree) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, tree: HashTree, path: str) -> None:
-    """Write the documents with all their columns to `path`, one folder `shard=N` per shard."""
-    docs.withColumn("shard", shard_of(F.col("doc_id"), tree)).write.partitionBy("shard").parquet(path)
+    """Write the documents with all their columns to `path`, one folder `shard=N` per shard.
+
+    If the documents have a column `shard` of their own, the folders are named `shard_=N`.
+    """
+    name = free_name(docs, "shard")
+    docs.withColumn(name, shard_of(F.col("doc_id"), tree)).write.partitionBy(name).parquet(path)
 
 
 def corpus_shards_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
-from tankline.llm.tables import read_table, text_bytes
+from tankline.llm.tables import free_name, read_table, text_bytes
 
 #: Words of a repeated passage, and of a reference block: 2 * BLOCK - 1 <= WINDOW.
 WINDOW = 35
@@ -217,7 +217,7 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     confirmed = found.withColumn("partners", partners).where(
         (kind > ASKED) | (kind == ASKED) & (F.col("partners") > 1)
     )
-    return confirmed.groupBy("key").agg(F.collect_list("run").alias("runs"))
+    return confirmed.groupBy("key").agg(F.collect_set("run").alias("runs"))
 
 
 def cut_text(text: bytes, runs: np.ndarray) -> tuple[bytes, int, int]:
@@ -263,11 +263,12 @@ def with_repeats_cut(docs: DataFrame, name: str) -> DataFrame:
     as it is, a null text stays null and has no words.  Every occurrence of a repeated passage
     is removed, the first included; repeated rows are occurrences like any other.
     """
-    keyed = docs.withColumn("_text_key", text_key())
+    key, own = free_name(docs, "_text_key"), free_name(docs, "_runs")
+    keyed = docs.withColumn(key, text_key())
     texts = docs.select(text_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    runs = repeated_runs(texts).select(F.col("key").alias("_text_key"), F.col("runs").alias("_runs"))
-    joined = keyed.join(runs.hint("shuffle_hash"), "_text_key", "left")
-    return joined.withColumn(name, _cut("text", "_runs")).select(*docs.columns, name)
+    runs = repeated_runs(texts).select(F.col("key").alias(key), F.col("runs").alias(own))
+    joined = keyed.join(runs.hint("shuffle_hash"), key, "left")
+    return joined.withColumn(name, _cut("text", own)).select(*docs.columns, name)
 
 
 def text_key() -> Column:
@@ -277,8 +278,9 @@ def text_key() -> Column:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages cut out of `text`, and `n_chars` to match."""
-    cut = with_repeats_cut(docs.drop("n_chars"), "_cut")
-    return cut.withColumn("text", F.col("_cut.text")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    name = free_name(docs, "_cut")
+    cut = with_repeats_cut(docs.drop("n_chars"), name)
+    return cut.withColumn("text", F.col(f"{name}.text")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def repeated_text_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

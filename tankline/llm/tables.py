@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tankline.operators.sizing import DEFAULT_BROADCAST_ROWS
@@ -22,7 +22,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def id_and_text(docs: DataFrame, *others: str) -> DataFrame:
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added until no column of `df` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def id_and_text(docs: DataFrame, *others: str | Column) -> DataFrame:
     """Only `others`, `doc_id` (long) and `text` (string, null read as empty), whatever else `docs` holds."""
     return docs.select(
         *others,
@@ -38,12 +46,12 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_keys(docs: DataFrame, job: str) -> DataFrame:
-    """`docs` as a written table with a key of its own, ROW_KEY, in every row.
+def with_row_keys(docs: DataFrame, job: str, name: str = ROW_KEY) -> DataFrame:
+    """`docs` as a written table with a key of its own, in column `name`, in every row.
 
     The keys depend on how the rows are dealt out, so only the written table has them for good.
     """
-    return written(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), job)
+    return written(docs.withColumn(name, F.monotonically_increasing_id()), job)
 
 
 def text_bytes(column: pa.Array) -> list[bytes]:
