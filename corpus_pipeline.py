@@ -9,6 +9,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tankline.llm.decontamination import without_leaks
 from tankline.llm.near_duplicates import without_near_duplicates
@@ -31,8 +32,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 35 words or more that occur more than once."""
-    return without_repeats(docs)
+    """Cut passages of 35 words or more that occur more than once; texts left without words go."""
+    return without_repeats(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ metric rows ever reach the driver.
 from __future__ import annotations
 
 import posixpath
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -413,10 +414,16 @@ def cross_tank_evaluation_from_tables(spark: SparkSession, base_dir: str) -> Dat
 
 
 def saved_model_confusion(spark: SparkSession, split: DataFrame, paths: dict[str, str]) -> DataFrame:
-    """Per found model, how many test rows of each class it assigns to each class."""
+    """Per found model, how many test rows of each class it assigns to each class.
+
+    Models that are not there are named in a warning and in the written table `missing_models`.
+    """
+    missing = [(label, path) for label, path in paths.items() if not saved_forest_exists(spark, path)]
+    write_and_read(spark, spark.createDataFrame(missing, "target string, path string"), "missing_models")
     out = spark.createDataFrame([], "target string, true_class string, predicted_class string, count long, true_rows long")
     for label, path in paths.items():
-        if not saved_forest_exists(spark, path):
+        if (label, path) in missing:
+            warnings.warn(f"no saved model for {label} at {path}", stacklevel=2)
             continue
         confusion = write_evaluation(spark, evaluate_saved(spark, split, path, label)).confusion
         true_rows = F.sum("count").over(Window.partitionBy("target", "true_class"))
