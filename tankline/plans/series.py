@@ -38,6 +38,12 @@ def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_readings(t.readings, t.uploads)
 
 
+def written_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What resampling needs of the clean readings, as a written table: the raw lines are scanned once."""
+    needed = _clean(spark, base_dir).select(_SPEC.time, _SPEC.key, *_SPEC.sensors, *_SPEC.labels)
+    return write_and_read(spark, needed, "clean_series")
+
+
 def labelled_buckets(clean: DataFrame, width: timedelta = DEFAULT_WIDTH, regular_rule: bool = False) -> DataFrame:
     """Every occupied bucket with means, reading count and labels as of its start."""
     stats = bucket_stats(with_bucket(clean, width), width)
@@ -134,8 +140,11 @@ FROM gaps GROUP BY tank_id"""
 
 
 def resample_custom_width_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled 7-minute series, each tank's grid anchored at midnight of its first day."""
-    return series_from_lines(_clean(spark, base_dir), timedelta(minutes=7), anchor=ANCHOR_FIRST_DAY)
+    """Labelled 7-minute series, each tank's grid anchored at midnight of its first day.
+
+    The grids' origins and the buckets both need the readings, so these are written once.
+    """
+    return series_from_lines(written_clean(spark, base_dir), timedelta(minutes=7), anchor=ANCHOR_FIRST_DAY)
 
 
 RESAMPLE_CUSTOM_WIDTH_SQL = f"""WITH {sqlparts.CLEAN_CTES},
