@@ -14,8 +14,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tankline.operators.slices import SLICE, own_rows, with_earlier_rows
 from tankline.spec import DEFAULT_SPEC, SeriesSpec
 
+#: Rows before the current one that the features look at.
+ROWS_BACK = 3
 _INF = float("inf")
 
 
@@ -41,9 +44,18 @@ def feature_exprs(x: str, window) -> dict[str, Column]:
     }
 
 
-def add_trailing_features(series: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
-    """All 16 trailing features; warm-up rows keep their nulls."""
-    w = Window.partitionBy(spec.key).orderBy(spec.time)
+def add_trailing_features(series: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, slice_us: int | None = None) -> DataFrame:
+    """All 16 trailing features; warm-up rows keep their nulls.
+
+    With `slice_us` each series is cut into slices of that length, which are worked on apart.
+    """
+    if slice_us:
+        sliced = with_earlier_rows(series, spec.key, spec.time, ROWS_BACK, slice_us)
+        return own_rows(_with_features(sliced, Window.partitionBy(spec.key, SLICE).orderBy(spec.time), spec))
+    return _with_features(series, Window.partitionBy(spec.key).orderBy(spec.time), spec)
+
+
+def _with_features(series: DataFrame, w, spec: SeriesSpec) -> DataFrame:
     exprs: dict[str, Column] = {}
     for s in spec.sensors:
         exprs.update(feature_exprs(s, w))

@@ -16,7 +16,8 @@ Semantics (per series key):
 Plan: readings are aggregated per (key, bucket) -- a hash-partitioned, map-side
 combinable step that spreads even the hottest series over its buckets -- and only
 the bucket table, whose size per key is bounded by the time span, is ordered per
-key.  Regularity is decided from bucket aggregates (count, span and the common
+key -- in slices of time where buckets are so narrow that one key has very many.
+Regularity is decided from bucket aggregates (count, span and the common
 residue of all times modulo the width), never by ordering raw readings per key.
 """
 
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from tankline.functions.timegrid import epoch_micros, from_epoch_micros, midnight_micros, width_micros
 from tankline.operators.dedup import keep_latest
 from tankline.operators.sizing import join_checked
+from tankline.operators.slices import SLICE, own_rows, slice_micros, with_earlier_rows
 from tankline.spec import DEFAULT_SPEC, SeriesSpec
 
 DEFAULT_WIDTH = timedelta(minutes=15)
@@ -162,14 +164,21 @@ def label_buckets(
     regular_rule: bool = True,
     bucket_col: str = "bucket_start",
     stamp_day: bool = False,
+    slice_us: int | None = None,
 ) -> DataFrame:
     """Attach as-of labels (and, with `regular_rule`, the regular-series exception).
 
     Adds `is_regular` and `_asof` (labels as of the bucket start); the labels
     themselves are written to the label columns.  Buckets without a label keep nulls.
     With `stamp_day` a regular series must also have its readings on the stamps' days.
-    If `stats` holds only part of each series, it brings `is_regular` along.
+    If `stats` holds only part of each series, it brings `is_regular` along.  With `slice_us`
+    each series is cut into slices of that length, which are worked on apart.
     """
+    if slice_us:
+        regular = stats.groupBy(spec.key).agg(regular_series(width).alias("is_regular"))
+        known = with_earlier_rows(stats, spec.key, bucket_col, 1, slice_us).join(regular, spec.key)
+        by_slice = Window.partitionBy(spec.key, SLICE).orderBy(bucket_col)
+        return own_rows(_with_labels(known, by_slice, F.col("is_regular"), regular_rule, spec))
     ordered = Window.partitionBy(spec.key).orderBy(bucket_col)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     known = "is_regular" in stats.columns
@@ -177,6 +186,10 @@ def label_buckets(
     if stamp_day:
         late = F.max(F.to_date(from_epoch_micros(F.col("_last_us"))) != F.to_date(bucket_col)).over(whole)
         is_regular = is_regular & ~late
+    return _with_labels(stats, ordered, is_regular, regular_rule, spec)
+
+
+def _with_labels(stats: DataFrame, ordered, is_regular: Column, regular_rule: bool, spec: SeriesSpec) -> DataFrame:
     asof = F.coalesce(F.col("_edge"), F.lag("_last", 1).over(ordered))
     df = stats.withColumns({"is_regular": is_regular, "_asof": asof})
     chosen = F.when(F.col("is_regular"), F.col("_last")).otherwise(F.col("_asof")) if regular_rule else F.col("_asof")
@@ -232,7 +245,9 @@ def resample(
     step = timedelta(days=7) if weekly else width
     # Calendar buckets other than weeks have no single width, so no series is regular on them.
     regular_rule = regular_rule and (weekly or anchor not in CALENDAR)
-    labelled = label_buckets(bucket_stats(bucketed, step, spec), step, spec, regular_rule, stamp_day=weekly)
+    slice_us = None if anchor in CALENDAR else slice_micros(width)
+    stats = bucket_stats(bucketed, step, spec)
+    labelled = label_buckets(stats, step, spec, regular_rule, stamp_day=weekly, slice_us=slice_us)
     if anchor in CALENDAR and not weekly:
         labelled = labelled.withColumn("is_regular", F.lit(False))
     cols = [spec.key, "bucket_start", *spec.sensors, "readings", *spec.labels, "is_regular"]

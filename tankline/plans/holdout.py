@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tankline.functions.text import null_missing
+from tankline.operators.drift import distribution_shift
 from tankline.operators.features import add_trailing_features, is_learnable
 from tankline.operators.metrics import (
     accuracy_table,
@@ -381,3 +382,30 @@ def approx_distinct_tanks(readings: DataFrame, uploads: DataFrame) -> DataFrame:
 def approx_distinct_tanks_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     t = read_landed(spark, base_dir)
     return approx_distinct_tanks(t.readings, t.uploads)
+
+
+def feature_drift_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model feature: how far its values have moved between training and test rows."""
+    shift = distribution_shift(split_from_tables(spark, base_dir), _SPEC.feature_columns, "is_train")
+    return shift.select(
+        F.col("column").alias("feature"), F.col("true_rows").alias("train_rows"), F.col("false_rows").alias("test_rows"),
+        F.col("distance").alias("ks_distance"), F.col("true_median").alias("train_median"),
+        F.col("false_median").alias("test_median"),
+    )
+
+
+_FEATURE_CELLS = ", ".join(f"{{feature: '{c}', value: round({c}, 9)}}" for c in _SPEC.feature_columns)
+FEATURE_DRIFT_SQL = f"""WITH {sqlparts.series_ctes()},
+cells AS (SELECT is_train, unnest([{_FEATURE_CELLS}], recursive := true) FROM split_flag),
+shares AS (
+    SELECT feature,
+           count(*) FILTER (is_train) OVER upto / nullif(count(*) FILTER (is_train) OVER whole, 0) AS train_share,
+           count(*) FILTER (NOT is_train) OVER upto / nullif(count(*) FILTER (NOT is_train) OVER whole, 0) AS test_share
+    FROM cells
+    WINDOW upto AS (PARTITION BY feature ORDER BY value), whole AS (PARTITION BY feature)
+),
+distances AS (SELECT feature, max(abs(train_share - test_share)) AS ks_distance FROM shares GROUP BY feature)
+SELECT feature, count(*) FILTER (is_train) AS train_rows, count(*) FILTER (NOT is_train) AS test_rows,
+       any_value(ks_distance) AS ks_distance, median(value) FILTER (is_train) AS train_median,
+       median(value) FILTER (NOT is_train) AS test_median
+FROM cells JOIN distances USING (feature) GROUP BY feature"""

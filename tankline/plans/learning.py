@@ -29,7 +29,9 @@ from tankline.plans.model import (
     load_forest,
     model_folder,
     predict,
+    promote_forest,
     save_forest,
+    latest_version,
     saved_forest_exists,
     saved_metadata,
     total_nodes,
@@ -87,6 +89,7 @@ def _metadata(
     ev: Evaluation,
     test_ratio: float,
     bucket_minutes: int,
+    horizon_minutes: int = 0,
 ) -> DataFrame:
     """The one-row metadata table of a trained model, built with Spark aggregates."""
     label = fitted.label_col
@@ -117,6 +120,7 @@ def _metadata(
         F.array(*[F.lit(c) for c in fitted.classes]).alias("classes"),
         F.current_timestamp().alias("trained_at"),
         F.lit(bucket_minutes).cast("int").alias("bucket_minutes"),
+        F.lit(horizon_minutes).cast("int").alias("horizon_minutes"),
         F.lit(float(test_ratio)).alias("test_ratio"),
         F.struct(
             "accuracy", "macro_f1",
@@ -142,11 +146,15 @@ def train_target(
     settings: ForestSettings = ForestSettings(),
     test_ratio: float = DEFAULT_TEST_RATIO,
     bucket_minutes: int = BUCKET_MINUTES,
+    horizon_minutes: int = 0,
 ) -> DataFrame:
-    """Fit on the training rows, score the test rows, save model and metadata; return the summary row."""
+    """Fit on the training rows, score the test rows, save model and metadata; return the summary row.
+
+    `horizon_minutes` tells how far ahead of a row's time the label lies.
+    """
     fitted = fit_forest(split.where(F.col("is_train")), label_col, settings)
     ev = evaluate(score_rows(fitted, split.where(~F.col("is_train"))))
-    meta = _metadata(spark, split, fitted, ev, test_ratio, bucket_minutes)
+    meta = _metadata(spark, split, fitted, ev, test_ratio, bucket_minutes, horizon_minutes)
     save_forest(fitted, meta, path)
     return summary_of(saved_metadata(spark, path))
 
@@ -294,9 +302,11 @@ def model_load_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def evaluate_saved(spark: SparkSession, split: DataFrame, path: str, label_col: str) -> Evaluation:
-    """Score the hold-out of `split` with the model saved at `path`, as it is."""
-    fitted, _ = load_forest(spark, path)
+def evaluate_saved(
+    spark: SparkSession, split: DataFrame, path: str, label_col: str, version: str | None = None
+) -> Evaluation:
+    """Score the hold-out of `split` with the model saved at `path` (by default its latest version), as it is."""
+    fitted, _ = load_forest(spark, path, version)
     test = split.where(~F.col("is_train"))
     return evaluate(score_rows(fitted, test).withColumn("target", F.lit(label_col)))
 
@@ -351,6 +361,7 @@ def retrain_and_promote(
 
     Both are scored on the hold-out of the current tables.  A tie keeps the saved model with
     its metadata, and so does an empty hold-out; without a saved model the new one is saved.
+    If another run has promoted its model in the meantime, the better of the two counts.
     """
     split = written_split(spark, base_dir)
     test = split.where(~F.col("is_train"))
@@ -359,11 +370,13 @@ def retrain_and_promote(
     def one(label: str) -> tuple:
         path = _target_path(spark, base_dir, label, model_root)
         fitted = fit_forest(split.where(F.col("is_train")), label, settings)
-        ev, found = evaluate(score_rows(fitted, test)), saved_forest_exists(spark, path)
-        new, saved = _macro_f1(ev), _macro_f1(evaluate_saved(spark, split, path, label)) if found else None
-        promoted = not found or (new is not None and saved is not None and new > saved)
+        ev, beaten = evaluate(score_rows(fitted, test)), latest_version(spark, path)
+        new = _macro_f1(ev)
+        saved = _macro_f1(evaluate_saved(spark, split, path, label, beaten)) if beaten else None
+        promoted = beaten is None or (new is not None and saved is not None and new > saved)
         if promoted:
-            save_forest(fitted, _metadata(spark, split, fitted, ev, DEFAULT_TEST_RATIO, BUCKET_MINUTES), path)
+            meta = _metadata(spark, split, fitted, ev, DEFAULT_TEST_RATIO, BUCKET_MINUTES)
+            promoted = promote_forest(fitted, meta, path, beaten, new)
         return label, test_rows, new, saved, promoted
 
     with ThreadPoolExecutor(max_workers=len(TARGETS)) as pool:

@@ -8,7 +8,9 @@ A saved model is a folder with a sub-folder per version, each holding
   macro F1, confusion matrix, per-class report, row counts, tank list).
 
 `versions/` lists the complete versions; the latest one counts, so a stop while saving leaves
-the earlier model whole.
+the earlier model whole.  A promoted version also names the one it was compared with and its
+score.  If that one was no longer the latest, the promoted version only counts if it also
+scores better than the one that came in between.
 
 Labels are indexed outside the forest, from the stored class list, so a test label
 never seen in training is simply a miss and never an error.
@@ -145,19 +147,52 @@ def predict(fitted: FittedForest, df: DataFrame, out: str = "prediction") -> Dat
     )
 
 
-def save_forest(fitted: FittedForest, metadata: DataFrame, path: str) -> str:
-    """Store the forest and its one-row metadata table under `path` as its latest version."""
-    version = uuid.uuid4().hex[:12]
+VERSIONS = "version string, saved_at timestamp, beaten string, score double, promoted boolean"
+
+
+def _publish(fitted: FittedForest, metadata: DataFrame, path: str, listing: tuple) -> str:
+    """Write a version and then list it with its `beaten`, `score` and `promoted`."""
+    spark, version = metadata.sparkSession, uuid.uuid4().hex[:12]
     fitted.model.write().save(f"{path}/{version}/forest")
     metadata.coalesce(1).write.parquet(f"{path}/{version}/metadata")
-    listed = metadata.sparkSession.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("saved_at"))
+    listed = spark.createDataFrame([(version, None, *listing)], VERSIONS).withColumn("saved_at", F.current_timestamp())
     listed.coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    return version
+
+
+def save_forest(fitted: FittedForest, metadata: DataFrame, path: str) -> str:
+    """Store the forest and its one-row metadata table under `path` as its latest version."""
+    _publish(fitted, metadata, path, (None, None, False))
     return path
 
 
+def promote_forest(
+    fitted: FittedForest, metadata: DataFrame, path: str, beaten: str | None, score: float | None
+) -> bool:
+    """Store a forest that was found better than version `beaten`; whether it is now the latest."""
+    version = _publish(fitted, metadata, path, (beaten, score, True))
+    return latest_version(metadata.sparkSession, path) == version
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The version that counts at `path`, or None if no model is saved there."""
+    if not saved_forest_exists(spark, path):
+        return None
+    # One row per save of this model.
+    listed = spark.read.schema(VERSIONS).parquet(f"{path}/versions").orderBy("saved_at", F.desc("version")).collect()
+    current = listed[0]
+    for later in listed[1:]:
+        up_to_date = not later["promoted"] or later["beaten"] == current["version"]
+        if up_to_date or (later["score"] or 0.0) > (current["score"] or 0.0):
+            current = later
+    return current["version"]
+
+
 def _latest(spark: SparkSession, path: str) -> str:
-    versions = spark.read.parquet(f"{path}/versions")
-    return f"{path}/{versions.orderBy(F.desc('saved_at'), 'version').first()['version']}"
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no saved model at {path}")
+    return f"{path}/{version}"
 
 
 def saved_metadata(spark: SparkSession, path: str) -> DataFrame:
@@ -165,12 +200,12 @@ def saved_metadata(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{_latest(spark, path)}/metadata")
 
 
-def load_forest(spark: SparkSession, path: str) -> tuple[FittedForest, DataFrame]:
-    """The saved forest with its stored feature list and classes, and its metadata table."""
-    version = _latest(spark, path)
-    meta = spark.read.parquet(f"{version}/metadata")
+def load_forest(spark: SparkSession, path: str, version: str | None = None) -> tuple[FittedForest, DataFrame]:
+    """A saved forest, by default the latest, with its stored feature list and classes, and its metadata table."""
+    folder = f"{path}/{version}" if version else _latest(spark, path)
+    meta = spark.read.parquet(f"{folder}/metadata")
     first = meta.select("label_col", "feature_cols", "classes").first()
-    model = RandomForestClassificationModel.load(f"{version}/forest")
+    model = RandomForestClassificationModel.load(f"{folder}/forest")
     fitted = FittedForest(first["label_col"], list(first["classes"]), list(first["feature_cols"]), model)
     return fitted, meta
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tankline.operators.dedup import keep_latest
 from tankline.operators.features import add_trailing_features, drop_warmup
 from tankline.operators.resample import ANCHOR_EPOCH, DEFAULT_WIDTH, as_series, grid_anchor, resample
+from tankline.operators.slices import slice_micros
 from tankline.operators.validate import normalize_labels, valid_lines
 from tankline.spec import DEFAULT_SPEC, SeriesSpec
 
@@ -34,7 +35,12 @@ def valid_normalized(readings: DataFrame, uploads: DataFrame, spec: SeriesSpec =
 
 def clean_readings(readings: DataFrame, uploads: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Typed, validated readings, one per (tank, time): the latest valid arrival."""
-    latest = keep_latest(valid_normalized(readings, uploads, spec), spec)
+    return latest_readings(valid_normalized(readings, uploads, spec), spec)
+
+
+def latest_readings(valid: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """The clean readings among valid, label-normalised lines."""
+    latest = keep_latest(valid, spec)
     extras = [F.col(e) if e in latest.columns else F.lit(None).cast("string").alias(e) for e in spec.extras]
     return latest.select(spec.time, spec.key, *spec.sensors, *spec.labels, *extras, spec.order)
 
@@ -51,9 +57,11 @@ def series_from_lines(
     return as_series(resample(lines, width, spec, regular_rule, anchor, deduplicated), spec)
 
 
-def ml_from_series(series: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
-    """Trailing features over resampled rows, warm-up rows removed."""
-    return drop_warmup(add_trailing_features(series, spec), spec)
+def ml_from_series(
+    series: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, width: timedelta | int = DEFAULT_WIDTH
+) -> DataFrame:
+    """Trailing features over rows resampled to `width`, warm-up rows removed."""
+    return drop_warmup(add_trailing_features(series, spec, slice_micros(width)), spec)
 
 
 def ml_table(
@@ -70,7 +78,7 @@ def ml_table(
     """
     lines = valid_normalized(readings, uploads, spec)
     series = series_from_lines(lines, width, spec, regular_rule, anchor or grid_anchor(width), deduplicated=False)
-    return ml_from_series(series, spec)
+    return ml_from_series(series, spec, width)
 
 
 def ml_table_from_clean(
@@ -82,4 +90,4 @@ def ml_table_from_clean(
 ) -> DataFrame:
     """The ML table from readings that are already clean (one per tank and time)."""
     anchor = anchor or grid_anchor(width)
-    return ml_from_series(series_from_lines(clean, width, spec, regular_rule, anchor, deduplicated=True), spec)
+    return ml_from_series(series_from_lines(clean, width, spec, regular_rule, anchor, deduplicated=True), spec, width)

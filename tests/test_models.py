@@ -170,3 +170,21 @@ def test_every_tank_is_predicted_by_forests_that_never_saw_it(spark, sf001):
         assert 0 < r.accuracy <= 1 and 0 < r.macro_f1 <= 1
     alone = cross_tank_evaluation(ml.where(F.col("tank_id") == tanks[0]), settings=SMALL).collect()
     assert len(alone) == 6 and all(r.accuracy is None and r.macro_f1 is None for r in alone)
+
+
+def test_two_promotions_at_once_keep_the_better_model(spark, tmp_path):
+    from tankline.plans.model import latest_version, promote_forest
+
+    split = _tiny_split(spark, ["NORMAL", "WARNING"] * 5, [])
+    fitted = fit_forest(split, "water_status_label", ForestSettings(num_trees=1, max_depth=1))
+    classes = ", ".join(f"'{c}'" for c in fitted.classes)
+    meta = spark.range(1).selectExpr("'water_status_label' as label_col", "array('ph') as feature_cols", f"array({classes}) as classes")
+    for name, scores, kept in (("better-first", (0.8, 0.6), [True, False]), ("better-last", (0.6, 0.8), [True, True])):
+        path = str(tmp_path / name)
+        save_forest(fitted, meta, path)
+        compared_with = latest_version(spark, path)  # both runs have read the same version
+        assert [promote_forest(fitted, meta, path, compared_with, s) for s in scores] == kept
+        assert promote_forest(fitted, meta, path, latest_version(spark, path), 0.1), "an up-to-date comparison decides"
+        before = latest_version(spark, path)
+        save_forest(fitted, meta, path)
+        assert latest_version(spark, path) != before
