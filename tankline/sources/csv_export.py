@@ -78,10 +78,12 @@ def read_csv_export(spark: SparkSession, path: str, required: tuple[str, ...] =
     records = records.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
     records = records.where((F.col("value") != "") & (F.col("value") != header))
     schema = ", ".join(f"c{i} string" for i in range(len(names)))
-    cells = records.select(F.struct("block", "line").alias("position"), F.from_csv("value", schema, CSV_OPTIONS).alias("cells"))
+    # A generator's columns are computed once; a plain struct would be parsed again for each use of a cell.
+    parsed = F.inline(F.array(F.from_csv("value", schema, CSV_OPTIONS)))
+    cells = records.select(F.struct("block", "line").alias("position"), parsed)
 
     def cell(name: str) -> Column:
-        text = F.col(f"cells.c{names.index(name)}") if name in names else F.lit(None).cast("string")
+        text = F.col(f"c{names.index(name)}") if name in names else F.lit(None).cast("string")
         return F.when(text != "", text).alias(name)
 
     return cells.select(*[cell(name) for name in (*required, *optional)], "position")

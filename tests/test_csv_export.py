@@ -91,3 +91,8 @@ def test_headers(spark, tmp_path):
         clean_export(spark, str(tmp_path / "short.csv"))
     with pytest.raises(ValueError, match="timestamp, tank_id"):
         clean_export(spark, str(tmp_path / "empty.csv"))
+
+
+def test_each_record_is_parsed_once(spark, tmp_path):
+    cleaned = clean_export(spark, _write(tmp_path / "export.csv", [line[:9] + [""] for line in _lines()]))
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
