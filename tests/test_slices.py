@@ -8,7 +8,7 @@ import pytest
 
 from conftest import assert_same_rows
 from tankline.operators import slices
-from tankline.operators.resample import bucket_stats, label_buckets, with_bucket
+from tankline.operators.resample import bucket_stats, gap_stats, label_buckets, slice_gaps, with_bucket
 from tankline.plans.pipeline import ml_table_from_clean
 from tankline.plans.series import written_clean
 
@@ -38,3 +38,9 @@ def test_no_window_over_the_buckets_spans_a_whole_tank(clean):
     # The only window by tank alone is over one row per slice.
     assert windows and all(slices.SLICE in line for line in windows)
     assert slices.slice_micros(timedelta(minutes=15)) is None
+
+
+def test_gaps_leave_one_row_a_day_to_order_by_tank(spark):
+    minutes = spark.sql("select 'T' as tank_id, explode(sequence(timestamp_ntz'2024-01-01', timestamp_ntz'2024-01-03 23:59:00', interval 1 minute)) as timestamp")
+    assert slice_gaps(minutes).count() == 3
+    assert gap_stats(minutes).collect() == [("T", 3 * 1440, 60.0, 60.0)]
