@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 
+from tankline.plans import forest as forests
 from tankline.plans.forest import grow_forest
 from tankline.plans.model import FittedForest, load_forest, predict, save_forest
 
@@ -38,6 +39,20 @@ def test_every_row_is_counted_once_per_draw(rows):
     assert np.mean([t.probability[0, 1] for t in stump.trees]) == pytest.approx(share, abs=0.02)
 
 
+def test_trees_do_not_depend_on_how_rows_are_followed_to_their_nodes(rows, monkeypatch):
+    noisy = rows.selectExpr("id", "a", "b", "int(pmod(hash(id, 5), 3) = 0) as label_index")
+
+    def grown():
+        forest = grow_forest(noisy, ["a", "b"], [1.0, 1.0], ["id"], 3, max_depth=7, **SETTINGS)
+        return [(t.feature.tolist(), t.threshold.tolist(), t.left.tolist(), t.probability.tolist()) for t in forest.trees]
+
+    by_column = grown()
+    monkeypatch.setattr(forests, "TOP_LEVELS", 0)
+    monkeypatch.setattr(forests, "PART_ROWS", 100)
+    assert grown() == by_column
+    assert max(len(t[0]) for t in by_column) > 31
+
+
 def test_models_saved_in_mllib_format_still_predict(spark, rows, tmp_path):
     assembled = VectorAssembler(inputCols=["a", "b"], outputCol="features", handleInvalid="keep").transform(rows.where("a is not null"))
     model = RandomForestClassifier(labelCol="label_index", numTrees=3, seed=1).fit(assembled)
