@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tankline.plans import learning
 from tankline.plans.holdout import majority_baseline
 from tankline.plans.learning import (
     cross_tank_evaluation,
@@ -188,3 +189,10 @@ def test_two_promotions_at_once_keep_the_better_model(spark, tmp_path):
         before = latest_version(spark, path)
         save_forest(fitted, meta, path)
         assert latest_version(spark, path) != before
+
+
+def test_missing_models_are_trained_on_the_split_at_hand(spark, sf001, monkeypatch):
+    split = written_split(spark, sf001)
+    monkeypatch.setattr(learning, "written_split", lambda *_: pytest.fail("the ML table was built again"))
+    paths = learning.saved_models(spark, sf001, tempfile.mkdtemp(prefix="models-"), ForestSettings(num_trees=2, max_depth=2), split)
+    assert [load_forest(spark, path)[0].label_col for path in paths.values()] == ["water_status_label", "algae_label"]
